@@ -50,10 +50,16 @@ def start_silver_stream(
     as_of: _dt.date | str = DEFAULT_AS_OF,
     url_pattern: str = URL_PATTERN,
     max_files: int | None = None,
+    source_format: str = "json",
 ) -> StreamingQuery:
-    """Clean every bronze batch not yet processed into the silver sink, then stop."""
+    """Clean every bronze batch not yet processed into the silver sink, then stop.
+
+    ``source_format`` is ``json`` for the NDJSON layer or ``parquet`` for bronze
+    kept as Parquet files.
+    """
     use_utc(spark)
-    rows = silver_posts(bronze_stream(spark, bronze_root, max_files), as_of=as_of, url_pattern=url_pattern)
+    bronze = bronze_stream(spark, bronze_root, max_files, source_format)
+    rows = silver_posts(bronze, as_of=as_of, url_pattern=url_pattern)
     return _start(rows, sink_root, checkpoint, "silver_stream")
 
 
@@ -65,6 +71,7 @@ def start_gold_stream(
     checkpoint: str,
     as_of: _dt.date | str = DEFAULT_AS_OF,
     max_files: int | None = None,
+    source_format: str = "json",
 ) -> StreamingQuery:
     """Clean and enrich every new bronze batch into the gold sink, then stop.
 
@@ -74,5 +81,5 @@ def start_gold_stream(
     lexicon = words if isinstance(words, S.Lexicon) else S.load_lexicon(words)
     if lexicon is None:
         raise ValueError("the streaming gold job needs word lists small enough to hold as literals")
-    silver = silver_posts(bronze_stream(spark, bronze_root, max_files), as_of=as_of)
+    silver = silver_posts(bronze_stream(spark, bronze_root, max_files, source_format), as_of=as_of)
     return _start(gold_posts(silver, lexicon), sink_root, checkpoint, "gold_stream")
