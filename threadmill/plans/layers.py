@@ -172,3 +172,203 @@ def keyword_match(spark: SparkSession, tables_dir: str, keywords: list[str] | No
     df = G.add_combined(silver(spark, tables_dir))
     return df.select("post_id", F.coalesce(contains_any(G.COMBINED, keywords), F.lit(False)).alias("matched"))
 
+
+
+# --- reference SQL ----------------------------------------------------------
+# DuckDB statements over the input tables (views named after them) that state
+# what the jobs above return; the tests compare each job with its statement.
+
+# Rows the junk rule keeps: a real body or a title, without trimming.
+KEPT_BRONZE_SQL = """
+SELECT * FROM bronze_posts
+WHERE NOT ((selftext IS NULL OR lower(selftext) IN ('', '[deleted]', '[removed]'))
+           AND (title IS NULL OR title = ''))
+"""
+
+JUNK_FILTER_SQL = KEPT_BRONZE_SQL
+
+JUNK_FILTER_REPORT_SQL = """
+SELECT subreddit,
+       count(*) AS rows,
+       count(*) FILTER (WHERE junk) AS dropped,
+       count(*) FILTER (WHERE NOT junk) AS kept,
+       count(*) FILTER (WHERE NOT junk AND lower(selftext) IN ('[deleted]', '[removed]')) AS deleted_or_removed_kept
+FROM (
+  SELECT subreddit, selftext,
+         (selftext IS NULL OR lower(selftext) IN ('', '[deleted]', '[removed]'))
+         AND (title IS NULL OR title = '') AS junk
+  FROM bronze_posts
+)
+GROUP BY subreddit
+"""
+
+DUPLICATE_INGEST_REPORT_SQL = """
+WITH groups AS (
+  SELECT id, min(subreddit) AS subreddit, count(*) AS copies,
+         min(ingested_at) AS first_ingested, max(ingested_at) AS last_ingested
+  FROM bronze_posts GROUP BY id HAVING count(*) > 1
+),
+distinct_rows AS (
+  SELECT id, count(*) AS n FROM (SELECT DISTINCT * FROM bronze_posts) GROUP BY id
+),
+first_score AS (
+  SELECT id, arg_min(score, ingested_at) AS score FROM bronze_posts GROUP BY id
+),
+last_score AS (
+  SELECT id, arg_max(score, ingested_at) AS score FROM bronze_posts GROUP BY id
+)
+SELECT g.id, g.subreddit, g.copies, g.copies - d.n AS exact_copies, g.first_ingested, g.last_ingested,
+       l.score - f.score AS score_change
+FROM groups g
+JOIN distinct_rows d USING (id)
+JOIN first_score f USING (id)
+JOIN last_score l USING (id)
+"""
+
+# Unicode lower case: the full mapping turns U+0130 into i and U+0307, which DuckDB's lower() does not.
+
+# URL: http or https, '://', then characters other than space, tab, LF, VT, FF and CR.
+_URL_RE = r"https?://[^ \t\n\x0B\f\r]+"
+_WORD_SEPARATORS_RE = r"[ \t\n\x0B\f\r]+"
+
+TEXT_FEATURES_SQL = f"""
+SELECT id AS post_id,
+       CAST(coalesce(length(title), 0) AS INTEGER) AS title_length,
+       CAST(coalesce(length(selftext), 0) AS INTEGER) AS body_length,
+       CAST(CASE WHEN selftext IS NULL THEN 0
+                 ELSE len(regexp_split_to_array(selftext, '{_WORD_SEPARATORS_RE}')) END AS INTEGER)
+         AS body_word_count,
+       coalesce(selftext <> '', false) AS has_body
+FROM bronze_posts
+"""
+
+POST_DATES_SQL = """
+SELECT post_id, created_utc, created_at,
+       CAST(year(created_at) AS INTEGER) AS year,
+       CAST(month(created_at) AS INTEGER) AS month,
+       CAST(day(created_at) AS INTEGER) AS day,
+       CAST(date_diff('day', CAST(created_at AS DATE), DATE '2024-03-01') AS INTEGER) AS post_age_days
+FROM (SELECT id AS post_id, created_utc, make_timestamp(created_utc * 1000000) AS created_at FROM bronze_posts)
+"""
+
+CLEAN_TEXT_SQL = f"""
+SELECT post_id, clean_title, clean_body,
+       coalesce(lower(replace(clean_title, chr(304), 'i' || chr(775))), '') AS title_lower,
+       coalesce(lower(replace(clean_body, chr(304), 'i' || chr(775))), '') AS body_lower
+FROM (
+  SELECT id AS post_id,
+         regexp_replace(title, '{_URL_RE}', '', 'g') AS clean_title,
+         regexp_replace(selftext, '{_URL_RE}', '', 'g') AS clean_body
+  FROM bronze_posts
+)
+"""
+
+# The silver layer with the default URL pattern and as_of 2024-03-01.
+SILVER_POSTS_SQL = f"""
+SELECT post_id, subreddit, author, title, body, score, num_comments, created_utc, url, created_at,
+       CAST(year(created_at) AS INTEGER) AS year,
+       CAST(month(created_at) AS INTEGER) AS month,
+       CAST(day(created_at) AS INTEGER) AS day,
+       CAST(coalesce(length(title), 0) AS INTEGER) AS title_length,
+       CAST(coalesce(length(body), 0) AS INTEGER) AS body_length,
+       CAST(CASE WHEN body IS NULL THEN 0
+                 ELSE len(regexp_split_to_array(body, '{_WORD_SEPARATORS_RE}')) END AS INTEGER)
+         AS body_word_count,
+       coalesce(body <> '', false) AS has_body,
+       clean_body, clean_title,
+       coalesce(lower(replace(clean_body, chr(304), 'i' || chr(775))), '') AS body_lower,
+       coalesce(lower(replace(clean_title, chr(304), 'i' || chr(775))), '') AS title_lower,
+       CAST(date_diff('day', CAST(created_at AS DATE), DATE '2024-03-01') AS INTEGER) AS post_age_days
+FROM (
+  SELECT id AS post_id, subreddit, author, title, selftext AS body, score, num_comments, created_utc, url,
+         make_timestamp(created_utc * 1000000) AS created_at,
+         regexp_replace(title, '{_URL_RE}', '', 'g') AS clean_title,
+         regexp_replace(selftext, '{_URL_RE}', '', 'g') AS clean_body
+  FROM ({KEPT_BRONZE_SQL})
+)
+"""
+
+SILVER_SCAN_SQL = SILVER_POSTS_SQL
+
+ENGAGEMENT_LEVEL_SQL = f"""
+SELECT post_id, score,
+       CASE WHEN score <= 1 THEN 'low' WHEN score <= 10 THEN 'medium' ELSE 'high' END AS engagement_level
+FROM ({SILVER_POSTS_SQL})
+"""
+
+TEXT_FOR_EMBEDDING_SQL = f"""
+SELECT post_id, coalesce(clean_title, '') || chr(10) || chr(10) || coalesce(clean_body, '') AS text_for_embedding
+FROM ({SILVER_POSTS_SQL})
+"""
+
+KEYWORD_MATCH_SQL = f"""
+SELECT post_id,
+       contains(c, 'deadline') OR contains(c, 'cant start') OR contains(c, 'panic attack') AS matched
+FROM (SELECT post_id, title_lower || ' ' || body_lower AS c FROM ({SILVER_POSTS_SQL}))
+"""
+
+# Unicode white space: tab to carriage return, U+0085, and the space, line and paragraph separators.
+_WHITE_SPACE_CLASS = r"\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+
+# Gold: silver plus engagement band, the eight keyword flags, sentiment and embedding text.
+GOLD_POSTS_SQL = f"""
+WITH s AS (
+  SELECT *, title_lower || ' ' || body_lower AS combined, row_number() OVER () AS rid
+  FROM ({SILVER_POSTS_SQL})
+),
+tokens AS (
+  SELECT rid, unnest(regexp_extract_all(combined, '[\\pL\\pN]+')) AS word FROM s
+),
+polarity AS (
+  SELECT t.rid,
+         bool_or(w.polarity = 'positive') AS pos,
+         bool_or(w.polarity = 'negative') AS neg
+  FROM tokens t JOIN sentiment_words w ON w.word = t.word
+  GROUP BY t.rid
+)
+SELECT post_id, subreddit, author, created_at, year, month, day, score, num_comments, post_age_days,
+       CASE WHEN score <= 1 THEN 'low' WHEN score <= 10 THEN 'medium' ELSE 'high' END AS engagement_level,
+       len(list_filter(['work', 'job', 'boss', 'coworker', 'coworkers', 'office', 'meeting', 'deadline'],
+                       lambda k: contains(combined, k))) > 0 AS is_work_related,
+       len(list_filter(['relationship', 'partner', 'girlfriend', 'boyfriend', 'wife', 'husband', 'spouse',
+                        'dating', 'breakup'],
+                       lambda k: contains(combined, k))) > 0 AS is_relationship_related,
+       len(list_filter(['focus', 'procrastinate', 'procrastination', 'productive', 'productivity',
+                        'motivation', 'distracted', 'can''t start', 'cant start', 'can''t finish',
+                        'cant finish'],
+                       lambda k: contains(combined, k))) > 0 AS is_productivity_related,
+       len(list_filter(['meds', 'medication', 'ritalin', 'adderall', 'vyvanse', 'concerta', 'stimulant',
+                        'dose', 'dosage', 'mg'],
+                       lambda k: contains(combined, k))) > 0 AS is_medication_related,
+       len(list_filter(['school', 'class', 'classes', 'exam', 'test', 'assignment', 'homework', 'university',
+                        'college', 'professor', 'semester'],
+                       lambda k: contains(combined, k))) > 0 AS is_study_related,
+       len(list_filter(['overwhelmed', 'overwhelm'], lambda k: contains(combined, k))) > 0 AS mentions_overwhelmed,
+       len(list_filter(['burnout', 'burnt out', 'burned out'], lambda k: contains(combined, k))) > 0
+         AS mentions_burnout,
+       len(list_filter(['anxiety', 'anxious', 'panic attack', 'panic attacks'], lambda k: contains(combined, k))) > 0
+         AS mentions_anxiety,
+       CASE WHEN NOT regexp_matches(combined, '[^{_WHITE_SPACE_CLASS}]') THEN 'UNKNOWN'
+            WHEN coalesce(p.pos, false) AND coalesce(p.neg, false) THEN 'MIXED'
+            WHEN coalesce(p.pos, false) THEN 'POSITIVE'
+            WHEN coalesce(p.neg, false) THEN 'NEGATIVE'
+            ELSE 'NEUTRAL' END AS sentiment,
+       title, body, clean_title, clean_body,
+       coalesce(clean_title, '') || chr(10) || chr(10) || coalesce(clean_body, '') AS text_for_embedding
+FROM s LEFT JOIN polarity p USING (rid)
+"""
+
+GOLD_DATE_RANGE_SCAN_SQL = f"""
+SELECT * FROM ({GOLD_POSTS_SQL})
+WHERE make_date(year, month, day) BETWEEN DATE '2024-01-01' AND DATE '2024-01-31'
+"""
+
+TOPIC_FLAGS_SQL = f"""
+SELECT post_id, is_work_related, is_relationship_related, is_productivity_related, is_medication_related,
+       is_study_related, mentions_overwhelmed, mentions_burnout, mentions_anxiety
+FROM ({GOLD_POSTS_SQL})
+"""
+
+SENTIMENT_LEXICON_SQL = f"SELECT post_id, sentiment FROM ({GOLD_POSTS_SQL})"
+
+BRONZE_SCAN_SQL = "SELECT * FROM bronze_posts"
