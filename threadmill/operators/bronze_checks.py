@@ -31,8 +31,9 @@ def duplicate_ingest_report(bronze: DataFrame) -> DataFrame:
         F.countDistinct(whole_row).alias("_distinct"),
         F.min("ingested_at").alias("first_ingested"),
         F.max("ingested_at").alias("last_ingested"),
-        F.max_by("score", "ingested_at").alias("_last_score"),
-        F.min_by("score", "ingested_at").alias("_first_score"),
+        # rows tied on ingested_at give their largest score (NULL sorts lowest in a struct)
+        F.max_by("score", F.struct("ingested_at", "score")).alias("_last_score"),
+        F.min_by("score", F.struct("ingested_at", F.col("score").isNull(), -F.col("score"))).alias("_first_score"),
     )
     return out.filter(F.col("copies") > 1).select(
         "id",

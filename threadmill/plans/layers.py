@@ -212,11 +212,14 @@ distinct_rows AS (
   SELECT id, count(*) AS n FROM (SELECT DISTINCT * FROM bronze_posts) GROUP BY id
 ),
 first_score AS (
-  SELECT id, arg_min(score, ingested_at) AS score FROM bronze_posts GROUP BY id
+  SELECT b.id, max(b.score) AS score
+  FROM bronze_posts b JOIN groups g ON g.id = b.id AND b.ingested_at = g.first_ingested GROUP BY b.id
 ),
 last_score AS (
-  SELECT id, arg_max(score, ingested_at) AS score FROM bronze_posts GROUP BY id
+  SELECT b.id, max(b.score) AS score
+  FROM bronze_posts b JOIN groups g ON g.id = b.id AND b.ingested_at = g.last_ingested GROUP BY b.id
 )
+-- rows tied on ingested_at give their largest score
 SELECT g.id, g.subreddit, g.copies, g.copies - d.n AS exact_copies, g.first_ingested, g.last_ingested,
        l.score - f.score AS score_change
 FROM groups g
