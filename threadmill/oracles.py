@@ -22,6 +22,10 @@ ORACLE_SQL: dict[str, str] = {
     "keyword_match": layers.KEYWORD_MATCH_SQL,
     "gold_posts": layers.GOLD_POSTS_SQL,
     "gold_date_range_scan": layers.GOLD_DATE_RANGE_SCAN_SQL,
+    "gold_stream": layers.GOLD_POSTS_SQL,
+    "medallion_refresh": layers.GOLD_POSTS_SQL,
+    "silver_stream": layers.SILVER_POSTS_SQL,
+    "silver_posts_legacy_urls": layers.SILVER_POSTS_LEGACY_URLS_SQL,
     "topic_flags": layers.TOPIC_FLAGS_SQL,
     "sentiment_lexicon": layers.SENTIMENT_LEXICON_SQL,
     "checkpoint_lookup": ingest.CHECKPOINT_LOOKUP_SQL,
@@ -33,6 +37,7 @@ ORACLE_SQL: dict[str, str] = {
     "ingest_batch": ingest.INGEST_BATCH_SQL,
     "checkpoint_advance": ingest.CHECKPOINT_ADVANCE_SQL,
     "lost_posts": ingest.LOST_POSTS_SQL,
+    "ingest_stream": ingest.INGEST_STREAM_SQL,
     "work_overwhelm_slice": reports.WORK_OVERWHELM_SLICE_SQL,
     "topic_daily_counts": reports.TOPIC_DAILY_COUNTS_SQL,
     "engagement_by_topic": reports.ENGAGEMENT_BY_TOPIC_SQL,
@@ -42,4 +47,7 @@ ORACLE_SQL: dict[str, str] = {
     "community_daily_activity": reports.COMMUNITY_DAILY_ACTIVITY_SQL,
     "attach_embeddings": vectors.ATTACH_EMBEDDINGS_SQL,
     "vector_validation": vectors.VECTOR_VALIDATION_SQL,
+    "vector_search_stored": vectors.VECTOR_SEARCH_STORED_SQL,
+    "search_request_stream": vectors.SEARCH_REQUEST_STREAM_SQL,
+    "similar_posts": vectors.SIMILAR_POSTS_SQL,
 }

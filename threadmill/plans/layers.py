@@ -375,3 +375,6 @@ FROM ({GOLD_POSTS_SQL})
 SENTIMENT_LEXICON_SQL = f"SELECT post_id, sentiment FROM ({GOLD_POSTS_SQL})"
 
 BRONZE_SCAN_SQL = "SELECT * FROM bronze_posts"
+
+# Silver with the original pattern: scheme, '://', a backslash, then capital S letters.
+SILVER_POSTS_LEGACY_URLS_SQL = SILVER_POSTS_SQL.replace(_URL_RE, r"https?://\\S+")
