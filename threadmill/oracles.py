@@ -5,7 +5,7 @@ statements live beside the jobs they describe; this module only gathers them
 under the jobs' names.
 """
 
-from threadmill.plans import ingest, layers, reports, vectors
+from threadmill.plans import ingest, layers, reports, search, vectors
 
 ORACLE_SQL: dict[str, str] = {
     "junk_filter": layers.JUNK_FILTER_SQL,
@@ -50,4 +50,11 @@ ORACLE_SQL: dict[str, str] = {
     "vector_search_stored": vectors.VECTOR_SEARCH_STORED_SQL,
     "search_request_stream": vectors.SEARCH_REQUEST_STREAM_SQL,
     "similar_posts": vectors.SIMILAR_POSTS_SQL,
+    "search_text": search.SEARCH_TEXT_SQL,
+    "seeded_sample": search.SEEDED_SAMPLE_SQL,
+    "corpus_shape": search.CORPUS_SHAPE_SQL,
+    "embed_posts": search.EMBED_POSTS_SQL,
+    "embed_queries": search.EMBED_QUERIES_SQL,
+    "semantic_search": search.SEMANTIC_SEARCH_SQL,
+    "semantic_search_sampled": search.SEMANTIC_SEARCH_SAMPLED_SQL,
 }

@@ -311,7 +311,7 @@ FROM (SELECT post_id, title_lower || ' ' || body_lower AS c FROM ({SILVER_POSTS_
 """
 
 # Unicode white space: tab to carriage return, U+0085, and the space, line and paragraph separators.
-_WHITE_SPACE_CLASS = r"\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+WHITE_SPACE_CLASS = r"\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 
 # Gold: silver plus engagement band, the eight keyword flags, sentiment and embedding text.
 GOLD_POSTS_SQL = f"""
@@ -351,7 +351,7 @@ SELECT post_id, subreddit, author, created_at, year, month, day, score, num_comm
          AS mentions_burnout,
        len(list_filter(['anxiety', 'anxious', 'panic attack', 'panic attacks'], lambda k: contains(combined, k))) > 0
          AS mentions_anxiety,
-       CASE WHEN NOT regexp_matches(combined, '[^{_WHITE_SPACE_CLASS}]') THEN 'UNKNOWN'
+       CASE WHEN NOT regexp_matches(combined, '[^{WHITE_SPACE_CLASS}]') THEN 'UNKNOWN'
             WHEN coalesce(p.pos, false) AND coalesce(p.neg, false) THEN 'MIXED'
             WHEN coalesce(p.pos, false) THEN 'POSITIVE'
             WHEN coalesce(p.neg, false) THEN 'NEGATIVE'
