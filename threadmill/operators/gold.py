@@ -80,4 +80,9 @@ def gold_posts(
         }
     )
     df = add_sentiment(df, words, None if scorer is None else scorer(F.col(COMBINED)))
+    return gold_project(df)
+
+
+def gold_project(df: DataFrame) -> DataFrame:
+    """The gold columns that exist, in gold order."""
     return df.select(*[c for c in GOLD_COLUMNS if c in df.columns])
