@@ -115,3 +115,16 @@ def test_search_text_strips_unicode_white_space(spark):
     assert (got[0].s, got[0].u) == ("\n\n", False)
     assert (got[1].s, got[1].u) == ("Title\n\nbody", True)
     assert (got[2].s, got[2].u) == ("\n\nx", True)
+
+
+def test_large_word_lists_use_a_join_with_the_same_labels(spark):
+    from threadmill.operators import gold as G
+
+    words = spark.createDataFrame(
+        [("great", "positive"), ("grateful", "positive"), ("sad", "negative")], "word string, polarity string"
+    )
+    texts = [" ", "greatest day", "great but sad", "so sad", "grateful", "nothing here", "so sad"]
+    df = spark.createDataFrame([(t,) for t in texts], f"{G.COMBINED} string")
+    joined = {r[0]: r[1] for r in G._sentiment_by_join(df, words).select(G.COMBINED, "sentiment").collect()}
+    literal = {r[0]: r[1] for r in G.add_sentiment(df, words).select(G.COMBINED, "sentiment").collect()}
+    assert joined == literal

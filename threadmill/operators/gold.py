@@ -23,25 +23,26 @@ def add_combined(df: DataFrame) -> DataFrame:
 def _sentiment_by_join(df: DataFrame, words: DataFrame) -> DataFrame:
     """Sentiment for word lists too large for literals: explode tokens and join the words.
 
-    Rows get a temporary id, their distinct tokens meet the word table in a
-    shuffle join, and the per-row polarity flags join back on the id.
+    Each distinct text is keyed by its SHA-256, a key that is the same on every
+    recomputation; its distinct tokens meet the word table in a shuffle join and
+    the per-text polarity flags join back on the key.  Equal texts share a label.
     """
-    rows = df.withColumn("_row", F.monotonically_increasing_id())
+    keyed = df.withColumn("_text_key", F.sha2(F.col(COMBINED), 256))
     lex = words.select(F.lower("word").alias("_tok"), F.lower("polarity").alias("_pol")).distinct()
     hits = (
-        rows.select("_row", F.explode(F.array_distinct(tokens(COMBINED))).alias("_tok"))
+        keyed.select("_text_key", F.explode(F.array_distinct(tokens(COMBINED))).alias("_tok"))
         .join(lex, "_tok")
-        .groupBy("_row")
+        .groupBy("_text_key")
         .agg(
             F.max((F.col("_pol") == "positive").cast("int")).alias("_pos"),
             F.max((F.col("_pol") == "negative").cast("int")).alias("_neg"),
         )
     )
-    out = rows.join(hits, "_row", "left")
+    out = keyed.join(hits, "_text_key", "left")
     return out.withColumn(
         "sentiment",
         S.label(is_blank(COMBINED), F.coalesce(F.col("_pos") == 1, F.lit(False)), F.coalesce(F.col("_neg") == 1, F.lit(False))),
-    ).drop("_row", "_pos", "_neg")
+    ).drop("_text_key", "_pos", "_neg")
 
 
 def add_sentiment(df: DataFrame, words: DataFrame | S.Lexicon | None = None, scorer: Column | None = None) -> DataFrame:
