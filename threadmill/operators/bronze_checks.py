@@ -24,7 +24,10 @@ def junk_filter_report(bronze: DataFrame) -> DataFrame:
 
 def duplicate_ingest_report(bronze: DataFrame) -> DataFrame:
     """Ids written more than once: copies, exact copies, ingest span and score change."""
-    whole_row = F.struct(*[F.col(c) for c in bronze.columns])
+    # Rows are told apart by the SHA-256 of their JSON form (NULL fields left out,
+    # so NULLs compare equal): the distinct count shuffles 64-character digests
+    # instead of whole rows with their bodies.
+    whole_row = F.sha2(F.to_json(F.struct(*[F.col(c) for c in bronze.columns])), 256)
     out = bronze.groupBy("id").agg(
         F.min("subreddit").alias("subreddit"),
         F.count(F.lit(1)).alias("copies"),
