@@ -35,3 +35,12 @@ def test_usable_text_filter_and_gold_projection(spark):
 def test_preview_reads_a_few_rows(spark):
     schema, rows = preview(spark.range(1000).withColumnRenamed("id", "n"), 5, ["n"])
     assert "n: long" in schema and rows.count() == 5
+
+
+def test_embed_query_matches_the_batch_encoder(spark):
+    from threadmill.operators import models as M
+
+    make = M.hashing_sentence_encoder(384)
+    one = M.embed_query(spark, "Cant start my homework", make, 384)
+    batch = spark.createDataFrame([("Cant start my homework",)], "t string").select(M.encode("t", make, 384)).first()[0]
+    assert len(one) == 384 and np.allclose(one, batch) and np.isclose(np.linalg.norm(one), 1.0)
