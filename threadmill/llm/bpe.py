@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import duckdb
@@ -29,6 +29,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Memory and threads of a task's DuckDB, and words contracted by one query.
 DUCKDB = {"threads": 1, "memory_limit": "120MB"}
 WORDS_AT_ONCE = 20_000
+#: Words whose ids a task remembers, beside as many older ones that are dropped unless they occur again.
+REMEMBERED = 350_000
 
 CONTRACT = """
 WITH RECURSIVE state(word, tokens, done) AS (
@@ -55,7 +57,7 @@ SELECT tokens FROM state WHERE done ORDER BY word
 
 DECODE = """
 SELECT text, string_agg(piece, '' ORDER BY pos) AS bytes
-FROM ids JOIN vocabulary USING (token)
+FROM (SELECT text, pos, piece FROM ids JOIN vocabulary USING (token) ORDER BY text, pos)
 GROUP BY text
 """
 
@@ -80,6 +82,8 @@ class Codec:
         self.db = duckdb.connect(config=DUCKDB)
         self._table("merges", lhs=lhs, rhs=rhs, merged=merged)
         self._table("vocabulary", token=np.fromiter(ranks.values(), np.int32), piece=[t.decode("latin-1") for t in ranks])
+        self.known: dict[str, list[int]] = {}
+        self.older: dict[str, list[int]] = {}
         self.encode = PieceEncoder(self._encode_pieces)
 
     def _table(self, name: str, **columns: np.ndarray | list) -> None:
@@ -87,7 +91,7 @@ class Codec:
         self.db.execute(f"CREATE OR REPLACE TEMP TABLE {name} AS FROM new_rows")
         self.db.unregister("new_rows")
 
-    def _contract(self, words: list[bytes]) -> list[list[int]]:
+    def _contract(self, words: Sequence[bytes]) -> list[list[int]]:
         """Ids of words, each at least one byte long."""
         end = np.cumsum([0, *map(len, words)]).astype(np.int32)
         tokens = pa.ListArray.from_arrays(end, self.single[np.frombuffer(b"".join(words), np.uint8)])
@@ -95,12 +99,20 @@ class Codec:
         return self.db.sql(CONTRACT).to_arrow_table()["tokens"].to_pylist()
 
     def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
-        cut = [[w.encode() for w in self.split.findall(p)] for p in pieces]
-        ids = {w: [self.ranks[w]] if w in self.ranks else None for words in cut for w in words}
-        new = sorted((w for w, known in ids.items() if known is None), key=len)
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+        ids = self.known
+        cut = list(map(self.split.findall, pieces))
+        new = {w: w.encode() for words in cut for w in words if w not in ids}
+        again = new.keys() & self.older.keys()
+        ids.update((w, self.older[w]) for w in again)
+        new = {w: b for w, b in new.items() if w not in again}
+        # A word that is a token by itself is never taken apart.
+        ids.update((w, [self.ranks[b]]) for w, b in new.items() if b in self.ranks)
+        new = sorted(((w, b) for w, b in new.items() if b not in self.ranks), key=lambda pair: len(pair[1]))
         for at in range(0, len(new), WORDS_AT_ONCE):
-            part = new[at : at + WORDS_AT_ONCE]
-            ids.update(zip(part, self._contract(part), strict=True))
+            words, encoded = zip(*new[at : at + WORDS_AT_ONCE], strict=True)
+            ids.update(zip(words, self._contract(encoded), strict=True))
         return [ids[words[0]] if len(words) == 1 else [i for w in words for i in ids[w]] for words in cut]
 
     def decode(self, encoded: list[np.ndarray]) -> list[bytes]:

@@ -13,12 +13,16 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Pieces a task remembers, and characters it encodes at once: both bound its memory, not its results.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 CHARS_AT_ONCE = 4_000_000
 
 BEFORE_WORD = re.compile(r"(?= \S)")
+#: A space that white space or the end follows; texts without one can be cut at every space.
+LOOSE_SPACE = r" (?:[\s\pZ\x{b}\x{1c}-\x{1f}\x{85}]|\z)"
 
 Encoder = Callable[[list[str]], list[list[int]]]
 
@@ -52,9 +56,19 @@ class PieceEncoder:
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.number) > REMEMBERED:
             self._forget()
-        pieces = [np.fromiter(map(self.number.__getitem__, BEFORE_WORD.split(t)), np.int64) for t in texts]
+        number = self.number.__getitem__
+        column = pa.array(texts, pa.large_string())
+        loose = pc.match_substring_regex(column, LOOSE_SPACE).to_numpy(zero_copy_only=False)
+        cut = pc.split_pattern(column.filter(pa.array(~loose)), " ")
+        words = cut.flatten().dictionary_encode()
+        known = np.fromiter((number(" " + w) for w in words.dictionary.to_pylist()), np.int64, len(words.dictionary))
+        pieces, begin = known[words.indices.to_numpy()], cut.offsets.to_numpy()
+        for at in begin[:-1].tolist():
+            pieces[at] = number(words[at].as_py())
+        tight = iter(np.split(pieces, begin[1:-1]))
+        numbers = [np.fromiter(map(number, BEFORE_WORD.split(t)), np.int64) if x else next(tight) for t, x in zip(texts, loose, strict=True)]
         self._learn()
-        return [gather(self.ids, self.start[p], self.size[p]) for p in pieces]
+        return [gather(self.ids, self.start[n], self.size[n]) for n in numbers]
 
 
 def chunks(texts: Iterable[str | None]) -> Iterator[tuple[int, list[str]]]:

@@ -16,19 +16,21 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.llm.tables import held_out, read_corpus
+from threadmill.llm.tables import held_out, read_corpus, saved
 
 #: Labelled documents learned from, for each class, and terms kept: bounds on what the driver holds.
 EXAMPLES_PER_CLASS = 2500
 MAX_TERMS = 5000
-#: A term must occur in so many examples and be this unevenly spread (chi-square, 1 degree of freedom).
-MIN_EXAMPLES = 4
+#: A term must occur in so many examples, and in this share of the rarer class's number, so that a family of
+#: near copies doesn't pass for a pattern; and it must be this unevenly spread (chi-square, 1 degree of freedom).
+MIN_EXAMPLES, MIN_SHARE = 4, 0.01
 MIN_CHI_SQUARE = 20.0
 NEIGHBOURS = 15
 BLOCK = 64
@@ -36,7 +38,7 @@ REJECT_AT = 0.7
 
 WORD = re.compile(r"\w+")
 #: Words whose terms a task remembers.
-REMEMBERED = 300_000
+REMEMBERED = 800_000
 
 
 def terms_of(word: str) -> tuple[str, ...]:
@@ -44,24 +46,29 @@ def terms_of(word: str) -> tuple[str, ...]:
     return (word, *(word[:n] + "*" for n in (4, 5, 6) if len(word) > n))
 
 
+class WordTerms(dict):
+    """Numbers of the known terms of each word, worked out when it is first looked up."""
+
+    def __init__(self, number: dict[str, int]):
+        super().__init__()
+        self.number = number
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        found = self[word] = tuple(self.number[t] for t in terms_of(word) if t in self.number)
+        return found
+
+
 class Vectors:
     """Counts of known terms in texts."""
 
     def __init__(self, terms: list[str]):
-        self.number = {t: i for i, t in enumerate(terms)}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known = WordTerms({t: i for i, t in enumerate(terms)})
 
     def counts(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the terms in a text, ascending, and how often each occurs."""
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        found: Counter = Counter()
-        for word in WORD.findall((text or "").lower()):
-            terms = self.known.get(word)
-            if terms is None:
-                terms = self.known[word] = tuple(self.number[t] for t in terms_of(word) if t in self.number)
-            if terms:
-                found.update(terms)
+            self.known = WordTerms(self.known.number)
+        found = Counter(chain.from_iterable(map(self.known.__getitem__, WORD.findall((text or "").lower()))))
         numbers = np.array(sorted(found), np.int64)
         return numbers, np.array([found[n] for n in numbers.tolist()], np.float64)
 
@@ -90,10 +97,10 @@ class BlockMaxIndex:
         order = np.argsort(-bound, kind="stable")
         order = order[bound[order] > 0]
         best, score = np.empty(0, np.int64), np.empty(0)
-        for at in range(0, len(order), 4):
-            if len(best) == k and bound[order[at]] < score[-1] - 1e-12:
-                break
-            opened = order[at : at + 4]
+        at, step = 0, 4
+        while at < len(order) and not (len(best) == k and bound[order[at]] < score[-1] - 1e-12):
+            opened = order[at : at + step]
+            at, step = at + step, 2 * step
             start, count = self.start[terms][:, opened], (self.end[terms] - self.start[terms])[:, opened]
             each = count.ravel()
             place = np.repeat(start.ravel() - np.cumsum(each) + each, each) + np.arange(each.sum())
@@ -127,8 +134,8 @@ class ToxicityModel:
             return self.base_rate, np.empty(0, np.int64)
         near, score = self.index.nearest(numbers, weights, NEIGHBOURS, skip)
         power = score**2 * self.class_weight[self.toxic[near]]
-        # The base rate votes too, with the weight of a faint match, so that weak evidence counts little.
-        return float((power @ self.toxic[near] + 0.1 * self.base_rate) / (power.sum() + 0.1)), near
+        # The base rate votes like one perfect match, so that a few faint matches count little.
+        return float((power @ self.toxic[near] + self.base_rate) / (power.sum() + 1)), near
 
     def probability(self, vote: float) -> float:
         return float(1 / (1 + np.exp(-(self.slope * vote + self.offset))))
@@ -160,6 +167,10 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     ids = ids.unionByName(labels.where("toxic = 1").orderBy(*order).limit(EXAMPLES_PER_CLASS))
     # At most 2 * EXAMPLES_PER_CLASS pairs of numbers.
     sample = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
+    # Copies of one text would make all of its words look telling.
+    sample = saved(sample.groupBy(F.md5("text").alias("digest"), "toxic").agg(
+        F.min_by("text", "doc_id").alias("text"), F.min("doc_id").alias("doc_id")
+    ), "toxicity-examples")
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -170,12 +181,13 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
             yield pd.DataFrame({"term": terms, "clean": [seen[0][t] for t in terms], "toxic": [seen[1][t] for t in terms]})
 
     counts = sample.mapInPandas(spread, "term string, clean long, toxic long").groupBy("term")
-    counts = counts.agg(F.sum("clean").alias("a"), F.sum("toxic").alias("b")).where(f"a + b >= {MIN_EXAMPLES}")
     found = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     n, m = found.get(0, 0), found.get(1, 0)
     if n + m == 0:
         return None
     all_rows = float(n + m)
+    counts = counts.agg(F.sum("clean").alias("a"), F.sum("toxic").alias("b"))
+    counts = counts.where(F.expr("a + b") >= max(MIN_EXAMPLES, MIN_SHARE * min(n, m)))
     chi = F.expr(f"{all_rows}D * pow(a * {m}D - b * {n}D, 2) / greatest({n}D * {m}D * (a + b) * ({all_rows}D - a - b), 1D)")
     terms = [r["term"] for r in counts.where(chi >= MIN_CHI_SQUARE).orderBy(chi.desc(), "term").limit(MAX_TERMS).collect()]
 
