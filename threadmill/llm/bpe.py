@@ -27,10 +27,10 @@ from threadmill.llm.tables import read_corpus
 #: Cuts a text into words that are encoded on their own.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Memory and threads of a task's DuckDB, and words contracted by one query.
-DUCKDB = {"threads": 1, "memory_limit": "120MB"}
+DUCKDB = {"threads": 1, "memory_limit": "250MB"}
 WORDS_AT_ONCE = 20_000
 #: Words whose ids a task remembers, beside as many older ones that are dropped unless they occur again.
-REMEMBERED = 350_000
+REMEMBERED = 250_000
 
 CONTRACT = """
 WITH RECURSIVE state(word, tokens, done) AS (
@@ -62,6 +62,17 @@ GROUP BY text
 """
 
 
+@lru_cache(maxsize=1)
+def read_vocabulary(path: str) -> tuple[dict[bytes, int], np.ndarray]:
+    """Ranks of all tokens, and the merge table: rows of left tokens, right tokens and what they merge to."""
+    ranks = read_ranks(path)
+    halves = [
+        (ranks[t[:i]], ranks[t[i:]], rank)
+        for t, rank in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks
+    ]
+    return ranks, np.array(halves or np.empty((0, 3)), np.int32).T
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Tokens and their ranks from a file of base64 tokens and numbers."""
     with open(path, "rb") as lines:
@@ -71,13 +82,9 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Codec:
     """Encodes and decodes in the calling process."""
 
-    def __init__(self, ranks: dict[bytes, int], split: str = SPLIT):
+    def __init__(self, ranks: dict[bytes, int], merges: np.ndarray, split: str = SPLIT):
         self.ranks, self.split = ranks, regex.compile(split)
-        halves = [
-            (ranks[t[:i]], ranks[t[i:]], rank)
-            for t, rank in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks
-        ]
-        lhs, rhs, merged = np.array(halves or np.empty((0, 3)), np.int32).T
+        lhs, rhs, merged = merges
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.db = duckdb.connect(config=DUCKDB)
         self._table("merges", lhs=lhs, rhs=rhs, merged=merged)
@@ -124,12 +131,6 @@ class Codec:
         return [found.get(i, "").encode("latin-1") for i in range(len(encoded))]
 
 
-@lru_cache(maxsize=1)
-def task_codec(ranks_file: str, split: str) -> Codec:
-    """The codec of this Python worker, which later tasks find with the pieces it remembers."""
-    return Codec(read_ranks(ranks_file), split)
-
-
 def round_trip(docs: DataFrame, ranks_file: str, split: str = SPLIT) -> DataFrame:
     """``doc_id``, ``ids`` (the encoded text) and ``decoded`` (the bytes the ids stand for) of every row.
 
@@ -138,12 +139,13 @@ def round_trip(docs: DataFrame, ranks_file: str, split: str = SPLIT) -> DataFram
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = task_codec(ranks_file, split)
+        codec = Codec(*read_vocabulary(ranks_file), split)
         for batch in batches:
             for first, texts in chunks(batch["text"]):
                 ids = codec.encode(texts)
                 doc_id = batch["doc_id"].iloc[first : first + len(texts)].reset_index(drop=True)
                 yield pd.DataFrame({"doc_id": doc_id.astype("Int64"), "ids": ids, "decoded": codec.decode(ids)})
+        codec.db.close()
 
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, ids array<int>, decoded binary")
 

@@ -23,6 +23,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from threadmill.llm.pieces import PieceEncoder, chunks
 from threadmill.llm.tables import read_corpus
@@ -41,16 +42,12 @@ def storage(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 @lru_cache(maxsize=1)
-def task_encoder(tokenizer_file: str) -> tuple[PieceEncoder, int]:
-    """The encoder of this Python worker, which later tasks find with the pieces it remembers, and its vocabulary's size."""
+def read_tokenizer(tokenizer_file: str) -> Tokenizer:
     # Spark runs a task on each core, so the library needs no threads of its own; it reads this when it is first used.
     os.environ.update(TOKENIZERS_PARALLELISM="false", RAYON_NUM_THREADS="1")
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True
-    encode = PieceEncoder(lambda new: [e.ids for e in tokenizer.encode_batch(new, add_special_tokens=False)])
-    return encode, tokenizer.get_vocab_size()
+    return tokenizer
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
@@ -62,8 +59,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     """
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, vocabulary = task_encoder(tokenizer_file)
-        width = "<u2" if max(vocabulary, end_id + 1) <= 1 << 16 else "<u4"
+        tokenizer = read_tokenizer(tokenizer_file)
+        encode = PieceEncoder(lambda new: [e.ids for e in tokenizer.encode_batch(new, add_special_tokens=False)])
+        width = "<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
         store, path = storage(folder)
         part = TaskContext.get().partitionId()
         name, at, count, files = f"{part:06d}-{uuid.uuid4().hex}", 0, 0, []

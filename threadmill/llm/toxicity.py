@@ -38,7 +38,7 @@ REJECT_AT = 0.7
 
 WORD = re.compile(r"\w+")
 #: Words whose terms a task remembers.
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 
 
 def terms_of(word: str) -> tuple[str, ...]:
