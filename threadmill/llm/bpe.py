@@ -27,7 +27,7 @@ from threadmill.llm.tables import read_corpus
 #: Cuts a text into words that are encoded on their own.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Memory and threads of a task's DuckDB, and words contracted by one query.
-DUCKDB = {"threads": 1, "memory_limit": "250MB"}
+DUCKDB = {"threads": 1, "memory_limit": "200MB"}
 WORDS_AT_ONCE = 20_000
 #: Words whose ids a task remembers, beside as many older ones that are dropped unless they occur again.
 REMEMBERED = 250_000
@@ -55,9 +55,10 @@ WITH RECURSIVE state(word, tokens, done) AS (
 SELECT tokens FROM state WHERE done ORDER BY word
 """
 
+# With one thread the aggregate takes the rows in the subquery's order.
 DECODE = """
-SELECT text, string_agg(piece, '' ORDER BY pos) AS bytes
-FROM (SELECT text, pos, piece FROM ids JOIN vocabulary USING (token) ORDER BY text, pos)
+SELECT text, string_agg(piece, '') AS bytes
+FROM (SELECT text, piece FROM ids JOIN vocabulary USING (token) ORDER BY text, pos)
 GROUP BY text
 """
 

@@ -17,8 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Pieces a task remembers, and characters it encodes at once: both bound its memory, not its results.
-REMEMBERED = 500_000
-CHARS_AT_ONCE = 3_000_000
+REMEMBERED = 400_000
+CHARS_AT_ONCE = 2_000_000
 
 BEFORE_WORD = re.compile(r"(?= \S)")
 #: A space that white space or the end follows; texts without one can be cut at every space.
