@@ -94,6 +94,11 @@ class Codec:
         self.older: dict[str, list[int]] = {}
         self.encode = PieceEncoder(self._encode_pieces)
 
+    def close(self) -> None:
+        """Give the memory back at once, as the worker goes on to other tasks."""
+        self.db.close()
+        del self.encode, self.known, self.older
+
     def _table(self, name: str, **columns: np.ndarray | list) -> None:
         self.db.register("new_rows", pa.table(columns))
         self.db.execute(f"CREATE OR REPLACE TEMP TABLE {name} AS FROM new_rows")
@@ -146,7 +151,7 @@ def round_trip(docs: DataFrame, ranks_file: str, split: str = SPLIT) -> DataFram
                 ids = codec.encode(texts)
                 doc_id = batch["doc_id"].iloc[first : first + len(texts)].reset_index(drop=True)
                 yield pd.DataFrame({"doc_id": doc_id.astype("Int64"), "ids": ids, "decoded": codec.decode(ids)})
-        codec.db.close()
+        codec.close()
 
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, ids array<int>, decoded binary")
 
