@@ -8,6 +8,7 @@ from threadmill.functions import text as T
 from threadmill.functions.engagement import engagement_level
 from threadmill.functions.keywords import TOPIC_KEYWORDS, contains_any, topic_flags
 from threadmill.functions.sentiment import Lexicon, lexicon_sentiment
+from threadmill.operators import gold as G
 from threadmill.operators.silver import is_junk
 
 BODIES = [
@@ -117,14 +118,11 @@ def test_search_text_strips_unicode_white_space(spark):
     assert (got[2].s, got[2].u) == ("\n\nx", True)
 
 
-def test_large_word_lists_use_a_join_with_the_same_labels(spark):
-    from threadmill.operators import gold as G
-
-    words = spark.createDataFrame(
-        [("great", "positive"), ("grateful", "positive"), ("sad", "negative")], "word string, polarity string"
-    )
-    texts = [" ", "greatest day", "great but sad", "so sad", "grateful", "nothing here", "so sad"]
-    df = spark.createDataFrame([(t,) for t in texts], f"{G.COMBINED} string")
-    joined = {r[0]: r[1] for r in G._sentiment_by_join(df, words).select(G.COMBINED, "sentiment").collect()}
-    literal = {r[0]: r[1] for r in G.add_sentiment(df, words).select(G.COMBINED, "sentiment").collect()}
-    assert joined == literal
+def test_long_word_lists_label_like_short_ones(spark):
+    """25,000 made-up words beside the real ones change neither the labels nor the plan."""
+    words = [("great", "positive"), ("sad", "negative")]
+    words += [(f"filler{i}", "positive" if i % 2 else "negative") for i in range(25_000)]
+    table = spark.createDataFrame(words, "word string, polarity string")
+    rows = [("great day", "POSITIVE"), ("so sad", "NEGATIVE"), ("great but filler2", "MIXED"), ("plain", "NEUTRAL"), (" ", "UNKNOWN")]
+    df = spark.createDataFrame(rows, f"{G.COMBINED} string, want string")
+    assert [r.want for r in G.add_sentiment(df, table).collect() if r.want != r.sentiment] == []

@@ -1,8 +1,7 @@
 """Default sentiment labeller: whole-token look-up in positive and negative word lists.
 
-The word lists come from a table.  A list of bounded size becomes two literal
-arrays, so labelling is one JVM-side expression per row with no join; larger
-lists go through a distributed join (see ``threadmill.operators.gold``).
+The word lists come from a fixed vocabulary table and become literal sets, so
+labelling is one JVM-side expression per row with no join, whatever their size.
 """
 
 from __future__ import annotations
@@ -17,9 +16,6 @@ from threadmill.functions.text import is_blank, tokens
 UNKNOWN = "UNKNOWN"
 ERROR = "ERROR"
 
-# Word lists larger than this are looked up with a join instead of literal arrays.
-MAX_LITERAL_WORDS = 20_000
-
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -27,24 +23,17 @@ class Lexicon:
     negative: tuple[str, ...]
 
 
-def lexicon_size(words: DataFrame) -> int:
-    return words.count()
-
-
-def load_lexicon(words: DataFrame, max_words: int = MAX_LITERAL_WORDS) -> Lexicon | None:
-    """The word lists as literals, or None when the table holds more than ``max_words`` rows."""
-    if lexicon_size(words) > max_words:
-        return None
+def load_lexicon(words: DataFrame) -> Lexicon:
+    """The positive and the negative words of the vocabulary table."""
     rows = words.select(F.lower("word").alias("word"), F.lower("polarity").alias("polarity")).collect()
     positive = tuple(sorted({r.word for r in rows if r.polarity == "positive" and r.word}))
     negative = tuple(sorted({r.word for r in rows if r.polarity == "negative" and r.word}))
     return Lexicon(positive, negative)
 
 
-def _word_array(words: tuple[str, ...]) -> Column:
-    if not words:
-        return F.array().cast("array<string>")
-    return F.array(*[F.lit(w) for w in words])
+def _has_word(toks: Column, words: tuple[str, ...]) -> Column:
+    """Whether any token is one of ``words``; Spark looks each token up in a hash set."""
+    return F.coalesce(F.exists(toks, lambda token: token.isin(list(words))), F.lit(False))
 
 
 def label(text_blank: Column, has_positive: Column, has_negative: Column) -> Column:
@@ -61,6 +50,4 @@ def lexicon_sentiment(text: Column | str, lexicon: Lexicon) -> Column:
     """UNKNOWN for blank text; otherwise MIXED, POSITIVE, NEGATIVE or NEUTRAL by whole tokens."""
     text = F.col(text) if isinstance(text, str) else text
     toks = tokens(text)
-    has_positive = F.coalesce(F.arrays_overlap(toks, _word_array(lexicon.positive)), F.lit(False))
-    has_negative = F.coalesce(F.arrays_overlap(toks, _word_array(lexicon.negative)), F.lit(False))
-    return label(is_blank(text), has_positive, has_negative)
+    return label(is_blank(text), _has_word(toks, lexicon.positive), _has_word(toks, lexicon.negative))

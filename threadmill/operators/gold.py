@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threadmill.functions import sentiment as S
 from threadmill.functions.engagement import engagement_level
 from threadmill.functions.keywords import topic_flags
-from threadmill.functions.text import combined_lower, is_blank, text_for_embedding, tokens
+from threadmill.functions.text import combined_lower, text_for_embedding
 from threadmill.operators.silver import require
 from threadmill.schemas import GOLD_COLUMNS
 
@@ -20,31 +20,6 @@ def add_combined(df: DataFrame) -> DataFrame:
     return df.withColumn(COMBINED, combined_lower("title_lower", "body_lower"))
 
 
-def _sentiment_by_join(df: DataFrame, words: DataFrame) -> DataFrame:
-    """Sentiment for word lists too large for literals: explode tokens and join the words.
-
-    Each distinct text is keyed by its SHA-256, a key that is the same on every
-    recomputation; its distinct tokens meet the word table in a shuffle join and
-    the per-text polarity flags join back on the key.  Equal texts share a label.
-    """
-    keyed = df.withColumn("_text_key", F.sha2(F.col(COMBINED), 256))
-    lex = words.select(F.lower("word").alias("_tok"), F.lower("polarity").alias("_pol")).distinct()
-    hits = (
-        keyed.select("_text_key", F.explode(F.array_distinct(tokens(COMBINED))).alias("_tok"))
-        .join(lex, "_tok")
-        .groupBy("_text_key")
-        .agg(
-            F.max((F.col("_pol") == "positive").cast("int")).alias("_pos"),
-            F.max((F.col("_pol") == "negative").cast("int")).alias("_neg"),
-        )
-    )
-    out = keyed.join(hits, "_text_key", "left")
-    return out.withColumn(
-        "sentiment",
-        S.label(is_blank(COMBINED), F.coalesce(F.col("_pos") == 1, F.lit(False)), F.coalesce(F.col("_neg") == 1, F.lit(False))),
-    ).drop("_text_key", "_pos", "_neg")
-
-
 def add_sentiment(df: DataFrame, words: DataFrame | S.Lexicon | None = None, scorer: Column | None = None) -> DataFrame:
     """Label the combined text: a caller's scorer column, else the word-list labeller."""
     if scorer is not None:
@@ -53,10 +28,7 @@ def add_sentiment(df: DataFrame, words: DataFrame | S.Lexicon | None = None, sco
         return df.withColumn("sentiment", S.lexicon_sentiment(COMBINED, words))
     if words is None:
         return df.withColumn("sentiment", S.lexicon_sentiment(COMBINED, S.Lexicon((), ())))
-    lexicon = S.load_lexicon(words)
-    if lexicon is None:
-        return _sentiment_by_join(df, words)
-    return df.withColumn("sentiment", S.lexicon_sentiment(COMBINED, lexicon))
+    return df.withColumn("sentiment", S.lexicon_sentiment(COMBINED, S.load_lexicon(words)))
 
 
 def gold_posts(
@@ -70,7 +42,7 @@ def gold_posts(
     """The gold layer: one row per silver row, repeats kept, in gold column order.
 
     ``scorer`` is an optional function of the combined-text column returning a
-    label column (for example ``threadmill.operators.sentiment_model.model_sentiment``).
+    label column (for example ``threadmill.operators.models.model_sentiment``).
     """
     df = add_combined(silver)
     df = df.withColumns(

@@ -79,7 +79,5 @@ def start_gold_stream(
     """
     use_utc(spark)
     lexicon = words if isinstance(words, S.Lexicon) else S.load_lexicon(words)
-    if lexicon is None:
-        raise ValueError("the streaming gold job needs word lists small enough to hold as literals")
     silver = silver_posts(bronze_stream(spark, bronze_root, max_files, source_format), as_of=as_of)
     return _start(gold_posts(silver, lexicon), sink_root, checkpoint, "gold_stream")
