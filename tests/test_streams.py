@@ -2,11 +2,15 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tests.compare import differences
 from threadmill.operators import ingest as I
 from threadmill.operators.silver import silver_posts
-from threadmill.schemas import SILVER
+from threadmill.plans.ingest import run_ingest
+from threadmill.schemas import CHECKPOINT, LISTING, SILVER
 from threadmill.sources.bronze import bronze_scan
+from threadmill.sources.checkpoints import current_marks
 from threadmill.sources.tables import read_table
 from threadmill.streaming import ingest as SI
 from threadmill.streaming import layers as SL
@@ -32,22 +36,47 @@ def test_silver_stream_restart_equals_batch(spark, odd_tables, tmp_path):
     assert differences(streamed, batch) == []
 
 
-def test_ingest_stream_restart_keeps_marks(spark, tmp_path):
-    root = str(tmp_path)
-    t0 = dt.datetime(2024, 2, 20)
-    schema = (
-        "id string, created_utc double, title string, selftext string, score long, num_comments long, "
-        "author string, permalink string, subreddit string, fetched_at timestamp"
-    )
+T0 = dt.datetime(2024, 2, 20)
+
+
+def _polls(spark):
+    """A function that makes polls up, and a mark of 50 for their community."""
 
-    # made-up polls: the second poll repeats an old post and adds a newer one
     def poll(rows, hours):
+        fetched = T0 + dt.timedelta(hours=hours)
         return spark.createDataFrame(
-            [(i, c, "t", "", 1, 0, "u", f"/r/a/comments/{i}/", "a", t0 + dt.timedelta(hours=hours)) for i, c in rows],
-            schema,
+            [(i, c, "t", "", 1, 0, "u", f"/r/a/comments/{i}/", "a", fetched) for i, c in rows], LISTING
         )
 
-    checkpoints = spark.createDataFrame([("a", 50, t0)], "subreddit string, last_created_utc long, updated_at timestamp")
+    return poll, spark.createDataFrame([("a", 50, T0)], CHECKPOINT)
+
+
+def test_ingest_stream_restart_within_a_poll(spark, tmp_path):
+    root = str(tmp_path)
+    poll, checkpoints = _polls(spark)
+    parts = [(0, [("p1", 60.0)]), (1, [("p4", 90.0), ("p2", 55.0)]), (1, [("p3", 70.0), ("p5", 60.5)]), (2, [("p6", 90.0), ("p7", 91.0)])]
+    for number, (hours, rows) in enumerate(parts):
+        poll(rows, hours).write.parquet(f"{root}/listing/part={number}")
+        _run(SI.start_ingest_stream(spark, f"{root}/listing", checkpoints, f"{root}/bronze", f"{root}/ck"))
+    assert sorted(r.id for r in bronze_scan(spark, f"{root}/bronze").collect()) == ["p1", "p3", "p4", "p7"]
+
+
+def test_ingest_goes_on_from_the_newest_finished_snapshot(spark, tmp_path):
+    root = str(tmp_path)
+    poll, checkpoints = _polls(spark)
+    bronze, marks = f"{root}/bronze", f"{root}/marks"
+    run_ingest(spark, poll([("p1", 60.0)], 0), None, bronze, marks)
+    # a snapshot whose run was stopped before it was finished, made up for the test
+    checkpoints.withColumn("last_created_utc", F.lit(999)).write.parquet(f"{marks}/snapshot=999999999999999-0")
+    run_ingest(spark, poll([("p1", 60.0), ("p2", 70.0)], 1), None, bronze, marks)
+    assert sorted(r.id for r in bronze_scan(spark, bronze).collect()) == ["p1", "p2"]
+    assert [r.last_created_utc for r in current_marks(spark, marks).collect()] == [70]
+
+
+def test_ingest_stream_restart_keeps_marks(spark, tmp_path):
+    root = str(tmp_path)
+    # the second poll repeats an old post and adds a newer one
+    poll, checkpoints = _polls(spark)
     poll([("p1", 40.0), ("p2", 60.0)], 0).write.parquet(f"{root}/listing/poll=0")
     _run(SI.start_ingest_stream(spark, f"{root}/listing", checkpoints, f"{root}/bronze", f"{root}/ck"))
     poll([("p2", 60.0), ("p3", 55.0), ("p4", 70.9)], 1).write.parquet(f"{root}/listing/poll=1")

@@ -3,8 +3,11 @@
 Each micro-batch groups the new listing rows by community.  The community's
 rows are ordered by poll time; a row is kept when its truncated creation second
 is above the mark before its poll, and the mark then moves to the largest
-second the poll showed.  The mark is the only state, one long per community
-with no timeout.  Marks are seeded from the stored checkpoint table, joined
+second the poll showed.  The state of a community is its latest poll's time, the
+mark before that poll and the mark after it, with no timeout: when a poll is
+spread over several micro-batches, or the stream stops within one, the rest of
+the poll is still held against the mark before it.  Polls must arrive in time
+order.  Marks are seeded from the stored checkpoint table, joined
 onto the stream as a static table.  The JSON file sink logs every committed
 batch, so bronze output is exactly-once across restarts.
 """
@@ -19,31 +22,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType
 
 from threadmill.operators.ingest import DEFAULT_BASE_URL, bronze_record
 from threadmill.schemas import LISTING
 from threadmill.session import use_utc
 
-_ROW = StructType(
-    [f for f in LISTING.fields] + [StructField("_seed", LongType(), True), StructField("_trunc", LongType(), True)]
-)
-_STATE = "mark long"
+_STATE = "poll long, before long, mark long"
 
 
 def _keep_newer(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     rows = pd.concat(list(batches), ignore_index=True)
+    run_max = rows.groupby("_poll", sort=True)["_trunc"].max()
     if state.exists:
-        mark = int(state.get[0])
+        poll, poll_before, mark = state.get
     else:
-        mark = int(rows["_seed"].iloc[0])
-    rows = rows.sort_values("fetched_at", kind="stable")
-    run_max = rows.groupby("fetched_at", sort=True)["_trunc"].max()
-    # mark before each poll: the running maximum of the earlier polls, floored at the stored mark
-    before = np.maximum.accumulate(np.concatenate([[mark], run_max.to_numpy(dtype=np.int64)]))[:-1]
-    marks = pd.Series(before, index=run_max.index)
-    keep = rows["_trunc"].to_numpy() > rows["fetched_at"].map(marks).to_numpy()
-    state.update((int(max(mark, run_max.max())),))
+        poll, poll_before, mark = None, None, int(rows["_seed"].iloc[0])
+    # marks[i] is the mark before poll i: the running maximum of the earlier polls, floored at the stored mark
+    marks = np.maximum.accumulate(np.concatenate([[mark], run_max.to_numpy(dtype=np.int64)]))
+    before = pd.Series(marks[:-1], index=run_max.index)
+    if poll in before.index:
+        before[poll] = poll_before
+    keep = rows["_trunc"].to_numpy() > rows["_poll"].map(before).to_numpy()
+    state.update((int(run_max.index[-1]), int(before.iloc[-1]), int(marks[-1])))
     yield rows.loc[keep, LISTING.fieldNames()]
 
 
@@ -61,6 +61,7 @@ def kept_listing(stream: DataFrame, checkpoints: DataFrame) -> DataFrame:
         *LISTING.fieldNames(),
         F.coalesce("_seed", F.lit(0).cast("long")).alias("_seed"),
         F.col("created_utc").cast("long").alias("_trunc"),
+        F.unix_micros("fetched_at").alias("_poll"),
     )
     return rows.groupBy("subreddit").applyInPandasWithState(
         _keep_newer, LISTING, _STATE, "append", GroupStateTimeout.NoTimeout
