@@ -101,3 +101,24 @@ def test_similar_lines(corpus, odd):
     assert {r.doc_id: r.text for r in line_dedup.drop_lines(docs).collect()}[2] == "x\n"
     assert line_dedup.mark_lines(odd).where("not kept").count() == 2
     assert line_dedup.mark_lines(odd.limit(0)).count() == 0
+
+
+def test_groups_of_variants_match_brute_force(spark, monkeypatch):
+    """Many variants of one line, of which some only resemble each other, with groups cut into several blocks."""
+    monkeypatch.setattr(line_dedup, "BLOCK_LINES", 20)
+    random.seed(11)
+    base = [f"{random.choice('bcdfgklmnprst')}{random.choice('aeiou')}{random.choice('lmnrst')}{i}" for i in range(30)]
+    lines = {" ".join(base)}
+    for _ in range(250):
+        words = random.choice(sorted(lines)).split()
+        words[random.randrange(30)] = f"new{random.randrange(1000)}"
+        lines.add(" ".join(words))
+    lines = sorted(lines)
+    table = spark.createDataFrame([(t,) for t in lines], "line string")
+    ids = {r.line: r.id for r in table.select("line", line_dedup._line_id(F.col("line")).alias("id")).collect()}
+    pairs = [(ids[a], ids[b]) for i, a in enumerate(lines) for b in lines[:i] if line_dedup.jaccard(a, b) >= 0.8]
+    expected = union_find(ids.values(), pairs)
+    links = line_dedup.similar_lines(table)
+    assert links.count() < 8 * 2 * len(lines)
+    found = {r.node: r.root for r in components(links, "a", "b").collect()}
+    assert {i: found.get(i, i) for i in ids.values()} == expected

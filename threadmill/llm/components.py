@@ -9,6 +9,7 @@ before the shuffle, and Spark splits its rows in the join.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +44,14 @@ def components(links: DataFrame, a: str, b: str) -> DataFrame:
         before, state = state, links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "low"))).first()
         if state == before or state[0] == 0:
             return links.select("node", F.col("low").alias("root"))
+
+
+def union(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root`` (the smallest member of each element's set) after joining the sets of each ``a`` and ``b``."""
+    while True:
+        x, y = root[a], root[b]
+        if (x == y).all():
+            return root
+        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+        while (root[root] != root).any():
+            root = root[root]

@@ -22,8 +22,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.llm.components import components
-from threadmill.llm.tables import read_corpus, saved
+from threadmill.llm.components import components, union
+from threadmill.llm.tables import read_corpus, saved, starts, whole_groups
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -107,17 +107,6 @@ def _close_pairs(levels: list, depth: int, a: np.ndarray, b: np.ndarray, limit:
         yield from _close_pairs(levels, depth - 1, i[near], j[near], limit)
 
 
-def _union(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``root`` after joining the sets of each ``a`` and ``b``."""
-    while True:
-        x, y = root[a], root[b]
-        if (x == y).all():
-            return root
-        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
-        while (root[root] != root).any():
-            root = root[root]
-
-
 def link_codes(codes: np.ndarray, group: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """Links (code, other code) that connect all codes of a group within ``limit`` bits, fewer than codes.
 
@@ -126,36 +115,19 @@ def link_codes(codes: np.ndarray, group: np.ndarray, limit: int) -> tuple[np.nda
     levels = _index(codes, group)
     root, top = np.arange(len(codes)), np.arange(len(levels[-1][0]))
     for a, b in _close_pairs(levels, len(levels) - 1, top, top, limit):
-        root = _union(root, a, b)
+        root = union(root, a, b)
     linked = np.flatnonzero(root != np.arange(len(codes)))
     return codes[linked], codes[root[linked]]
 
 
 def _links(batches: Iterator[pd.DataFrame], limit: int) -> Iterator[pd.DataFrame]:
-    """Links of a partition sorted by mask, key and Gray rank; a group may span batches."""
-
-    def found(parts: list[pd.DataFrame]) -> pd.DataFrame:
-        rows = pd.concat(parts, ignore_index=True)
-        mask, key = rows["mask"].to_numpy(), rows["key"].to_numpy()
-        group = np.cumsum(np.r_[False, (mask[1:] != mask[:-1]) | (key[1:] != key[:-1])])
+    """Links of a partition sorted by mask, key and Gray rank."""
+    for rows in whole_groups(batches, ["mask", "key"]):
+        group = np.cumsum(starts(rows, ["mask", "key"])) - 1
         shared = np.bincount(group)[group] > 1
-        if not shared.any():
-            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        a, b = link_codes(rows["code"].to_numpy()[shared].view(np.uint64), group[shared], limit)
-        return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
-
-    waiting: list[pd.DataFrame] = []
-    for batch in batches:
-        if batch.empty:
-            continue
-        last = (batch["mask"] == batch["mask"].iloc[-1]) & (batch["key"] == batch["key"].iloc[-1])
-        opens = int(last.to_numpy().argmax())
-        if opens or waiting and (waiting[-1].iloc[-1][["mask", "key"]] != batch.iloc[-1][["mask", "key"]]).any():
-            yield found([*waiting, batch.iloc[:opens]])
-            waiting = []
-        waiting.append(batch.iloc[opens:])
-    if waiting:
-        yield found(waiting)
+        if shared.any():
+            a, b = link_codes(rows["code"].to_numpy()[shared].view(np.uint64), group[shared], limit)
+            yield pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
 
 def close_codes(codes: DataFrame, column: str, max_distance: int = MAX_DISTANCE) -> DataFrame:

@@ -1,7 +1,11 @@
-"""Reading the corpus tables, and cutting long plans at saved intermediate tables."""
+"""Reading the corpus tables, cutting long plans at saved intermediate tables, and whole groups in Python tasks."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,3 +30,24 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def held_out(doc_id: Column) -> Column:
     """True for the third of the documents that models are tested on and never learn from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows of a partition sorted by ``keys``, cut anew so that no group spans two frames."""
+    waiting: list[pd.DataFrame] = []
+    for batch in batches:
+        if batch.empty:
+            continue
+        opens = int((batch[keys] == batch[keys].iloc[-1]).all(axis=1).to_numpy().argmax())
+        if opens or waiting and (waiting[-1][keys].iloc[-1] != batch[keys].iloc[-1]).any():
+            yield pd.concat([*waiting, batch.iloc[:opens]], ignore_index=True)
+            waiting = []
+        waiting.append(batch.iloc[opens:])
+    if waiting:
+        yield pd.concat(waiting, ignore_index=True)
+
+
+def starts(rows: pd.DataFrame, keys: list[str]) -> np.ndarray:
+    """Whether each row of a sorted frame begins a new group."""
+    values = rows[keys].to_numpy()
+    return np.r_[True, (values[1:] != values[:-1]).any(axis=1)][: len(rows)]
