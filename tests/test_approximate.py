@@ -65,3 +65,13 @@ def test_approximate_search_recall(spark, odd_tables):
     exact = [r.asDict() for r in vectors.vector_search_stored(spark, odd_tables).collect()]
     approx = [r.asDict() for r in vectors.semantic_search_approx(spark, odd_tables).collect()]
     assert _recall(approx, exact, ["request_id"]) >= 0.9
+
+
+def test_approximate_searches_keep_their_recall_on_a_larger_table(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    for exact, approximate, group in (
+        (vectors.vector_search_stored, vectors.semantic_search_approx, ["request_id"]),
+        (vectors.similar_posts, vectors.similar_posts_approx, ["post_id", "model"]),
+    ):
+        want, got = ([r.asDict() for r in job(spark, tables).collect()] for job in (exact, approximate))
+        assert _recall(got, want, group) >= 0.95

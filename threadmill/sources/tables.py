@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill import schemas
-from threadmill.session import table_path
+from threadmill.session import run_folder, table_path
 
 DECLARED = {
     "bronze_posts": schemas.BRONZE,
@@ -20,3 +20,10 @@ DECLARED = {
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet`` with its declared schema (no inference)."""
     return spark.read.schema(DECLARED[name]).parquet(table_path(tables_dir, name))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the shared storage and read back, for jobs that read it more than once."""
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
