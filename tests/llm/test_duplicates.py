@@ -103,6 +103,14 @@ def test_similar_lines(corpus, odd):
     assert line_dedup.mark_lines(odd.limit(0)).count() == 0
 
 
+def test_lines_with_one_word_changed_are_similar(corpus):
+    line = "The committee will publish its full report on the harbour works before the end of next month"
+    changed = [line.replace("next", "this"), line.replace("full", "first")]
+    docs = corpus([(i, t, "", "") for i, t in enumerate([line, *changed, line.replace("harbour works", "school budget")])])
+    kept = {r.doc_id: r.kept for r in line_dedup.mark_lines(docs).collect()}
+    assert kept == {0: True, 1: False, 2: False, 3: True}
+
+
 def test_groups_of_variants_match_brute_force(spark, monkeypatch):
     """Many variants of one line, of which some only resemble each other, with groups cut into several blocks."""
     monkeypatch.setattr(line_dedup, "BLOCK_LINES", 20)
