@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import differences
@@ -61,6 +62,20 @@ def test_ingest_stream_restart_within_a_poll(spark, tmp_path):
     assert sorted(r.id for r in bronze_scan(spark, f"{root}/bronze").collect()) == ["p1", "p3", "p4", "p7"]
 
 
+def test_ingest_state_sees_one_row_for_each_poll_of_a_task(spark):
+    poll, _ = _polls(spark)
+    listing = poll([(f"p{i}", float(i)) for i in range(5000)], 0).unionByName(poll([("q", 7.5)], 1)).coalesce(1)
+    times = listing.selectExpr("subreddit", "unix_micros(fetched_at) as poll", "cast(created_utc as long) as newest")
+    assert sorted(r.newest for r in times.mapInPandas(SI._poll_maxima, SI._POLL_MAX).collect()) == [7, 4999]
+
+
+def test_a_poll_without_a_mark_is_never_dropped(spark):
+    poll, _ = _polls(spark)
+    marks = spark.createDataFrame([("a", int(T0.timestamp()) * 1_000_000, 50)], SI._POLL_MARK)
+    with pytest.raises(Exception, match="start the ingest again"):
+        SI.kept_listing(poll([("p1", 60.0)], 9), marks).collect()
+
+
 def test_ingest_goes_on_from_the_newest_finished_snapshot(spark, tmp_path):
     root = str(tmp_path)
     poll, checkpoints = _polls(spark)

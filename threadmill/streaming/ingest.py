@@ -1,15 +1,17 @@
 """Feed ingest as a restartable stream, with one high-water mark per community in state.
 
-Each micro-batch groups the new listing rows by community.  The community's
-rows are ordered by poll time; a row is kept when its truncated creation second
-is above the mark before its poll, and the mark then moves to the largest
-second the poll showed.  The state of a community is its latest poll's time, the
-mark before that poll and the mark after it, with no timeout: when a poll is
-spread over several micro-batches, or the stream stops within one, the rest of
-the poll is still held against the mark before it.  Polls must arrive in time
-order.  Marks are seeded from the stored checkpoint table, joined
-onto the stream as a static table.  The JSON file sink logs every committed
-batch, so bronze output is exactly-once across restarts.
+Two queries read the listing files.  The first sees only communities and times:
+each task reduces its rows to the largest truncated creation second of every
+poll, and these few rows meet by community, where the state holds the mark.  It
+writes the mark before each poll.  The second query joins these marks to the
+listing rows and keeps those above theirs, so the rows of a large community stay
+spread over many tasks.
+
+When a poll is spread over several micro-batches, or the stream stops within
+one, its smallest written mark is the one before its first row, and holds for
+the rest.  Polls must arrive in time order.  Marks are seeded from the stored
+checkpoint table, joined onto the stream as a static table.  Both file sinks log
+every committed batch, so bronze output is exactly-once across restarts.
 """
 
 from __future__ import annotations
@@ -23,28 +25,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from threadmill.operators.ingest import DEFAULT_BASE_URL, bronze_record
+from threadmill.operators.ingest import DEFAULT_BASE_URL, bronze_record, truncated_seconds
 from threadmill.schemas import LISTING
 from threadmill.session import use_utc
 
-_STATE = "poll long, before long, mark long"
+_POLL_MAX = "subreddit string, poll long, newest long"
+_POLL_MARK = "subreddit string, poll long, before long"
+
+
+def _poll_maxima(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The largest second of each poll among the rows of a task."""
+    found = pd.DataFrame()
+    for rows in batches:
+        found = pd.concat([found, rows]).groupby(["subreddit", "poll"], as_index=False, dropna=False)["newest"].max()
+    if len(found):
+        yield found
 
 
-def _keep_newer(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _marks_before(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     rows = pd.concat(list(batches), ignore_index=True)
-    run_max = rows.groupby("_poll", sort=True)["_trunc"].max()
-    if state.exists:
-        poll, poll_before, mark = state.get
-    else:
-        poll, poll_before, mark = None, None, int(rows["_seed"].iloc[0])
+    newest = rows.groupby("poll", sort=True)["newest"].max()
+    mark = state.get[0] if state.exists else int(rows["seed"].iloc[0])
     # marks[i] is the mark before poll i: the running maximum of the earlier polls, floored at the stored mark
-    marks = np.maximum.accumulate(np.concatenate([[mark], run_max.to_numpy(dtype=np.int64)]))
-    before = pd.Series(marks[:-1], index=run_max.index)
-    if poll in before.index:
-        before[poll] = poll_before
-    keep = rows["_trunc"].to_numpy() > rows["_poll"].map(before).to_numpy()
-    state.update((int(run_max.index[-1]), int(before.iloc[-1]), int(marks[-1])))
-    yield rows.loc[keep, LISTING.fieldNames()]
+    marks = np.maximum.accumulate(np.concatenate([[mark], newest.to_numpy(dtype=np.int64)]))
+    state.update((int(marks[-1]),))
+    yield pd.DataFrame({"subreddit": key[0], "poll": newest.index, "before": marks[:-1]})
 
 
 def listing_stream(spark: SparkSession, listing_root: str, max_files: int | None = None) -> DataFrame:
@@ -54,20 +59,32 @@ def listing_stream(spark: SparkSession, listing_root: str, max_files: int | None
     return reader.parquet(listing_root)
 
 
-def kept_listing(stream: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """Listing rows of the stream strictly newer than their community's mark before their poll."""
-    seeds = checkpoints.select("subreddit", F.col("last_created_utc").alias("_seed"))
-    rows = stream.join(seeds, "subreddit", "left").select(
-        *LISTING.fieldNames(),
-        F.coalesce("_seed", F.lit(0).cast("long")).alias("_seed"),
-        F.col("created_utc").cast("long").alias("_trunc"),
-        F.unix_micros("fetched_at").alias("_poll"),
+def poll_marks(stream: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """``subreddit``, ``poll`` (microseconds) and the mark ``before`` it, once for every micro-batch that shows the poll."""
+    times = stream.select(
+        "subreddit", F.unix_micros("fetched_at").alias("poll"), truncated_seconds("created_utc").alias("newest")
     )
-    return rows.groupBy("subreddit").applyInPandasWithState(
-        _keep_newer, LISTING, _STATE, "append", GroupStateTimeout.NoTimeout
+    maxima = times.where("poll is not null and newest is not null").mapInPandas(_poll_maxima, _POLL_MAX)
+    seeds = checkpoints.select("subreddit", F.col("last_created_utc").alias("seed"))
+    seeded = maxima.join(seeds, "subreddit", "left").withColumn("seed", F.coalesce("seed", F.lit(0).cast("long")))
+    return seeded.groupBy("subreddit").applyInPandasWithState(
+        _marks_before, _POLL_MARK, "mark long", "append", GroupStateTimeout.NoTimeout
     )
 
 
+def kept_listing(stream: DataFrame, marks: DataFrame) -> DataFrame:
+    """Listing rows of the stream strictly newer than their community's mark before their poll.
+
+    A row whose poll has no mark yet stops the query before its batch is written.
+    """
+    marks = marks.groupBy(F.col("subreddit").alias("_community"), F.col("poll").alias("_poll")).agg(F.min("before").alias("_before"))
+    same = F.col("subreddit").eqNullSafe(F.col("_community")) & (F.unix_micros("fetched_at") == F.col("_poll"))
+    rows = stream.where("fetched_at is not null and created_utc is not null").join(marks, same, "left")
+    missing = F.raise_error(F.lit("A listing file arrived after the marks were taken; start the ingest again to go on"))
+    before = F.coalesce("_before", missing.cast("long"))
+    return rows.where(truncated_seconds("created_utc") > before).select(*LISTING.fieldNames())
+
+
 def start_ingest_stream(
     spark: SparkSession,
     listing_root: str,
@@ -79,11 +96,28 @@ def start_ingest_stream(
 ) -> StreamingQuery:
     """Ingest every listing file not yet processed into the bronze NDJSON layer, then stop.
 
+    Returns once the marks are written, with the query that writes the bronze
+    layer.  Files that arrive in between stop that query without loss: the next
+    start goes on with them.
+
     Use a bronze folder of its own: once a folder has a streaming commit log,
     readers see only the files in that log.
     """
     use_utc(spark)
-    records = bronze_record(kept_listing(listing_stream(spark, listing_root, max_files), checkpoints), base_url)
+    marks_root = f"{checkpoint}/marks"
+    marking = (
+        poll_marks(listing_stream(spark, listing_root, max_files), checkpoints)
+        .writeStream.format("parquet")
+        .option("path", f"{marks_root}/polls")
+        .option("checkpointLocation", f"{marks_root}/progress")
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .queryName("ingest_marks")
+        .start()
+    )
+    marking.awaitTermination()
+    marks = spark.read.schema(_POLL_MARK).parquet(f"{marks_root}/polls")
+    records = bronze_record(kept_listing(listing_stream(spark, listing_root, max_files), marks), base_url)
     return (
         records.writeStream.format("json")
         .option("path", bronze_root)
