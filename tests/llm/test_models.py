@@ -84,6 +84,12 @@ def test_mix_meets_the_repetition_limit(corpus, odd):
     assert mixing.mixed_order(odd.limit(0)).count() == 0
 
 
+def test_texts_without_spaces_weigh_by_their_length(corpus):
+    docs = corpus([(i, "港の工事の報告書" * 10, "ja", "ja") if i % 2 else (i, "the harbour " * 20, "en", "en") for i in range(400)])
+    weights = {r.source: r.weight for r in mixing.mix_plan(docs, repetition_limit=2.0).select("source", "weight").distinct().collect()}
+    assert math.isclose(weights["ja"], 0.5, abs_tol=0.01)
+
+
 def test_exponent_meets_an_entropy(spark):
     shares = spark.createDataFrame([(0.7,), (0.2,), (0.1,)], "share double")
     power = mixing.find_exponent(shares, None, 1.0)

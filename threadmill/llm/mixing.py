@@ -1,7 +1,8 @@
 """Mixing sources to target weights: how often each document is used, and in which order.
 
-A source's weight is its share of all words raised to an exponent between 0
-(all sources alike) and 1 (as the corpus is).  The exponent is bisected until
+A source's weight is its share of the corpus raised to an exponent between 0
+(all sources alike) and 1 (as the corpus is).  Shares are measured in UTF-8 bytes,
+which stand in for tokens and also grow with texts written without spaces.  The exponent is bisected until
 the mix meets a limit on repetition or a target entropy.  Each source's part of
 the budget is then filled with whole passes over its documents, each pass in a
 new order of blocks, and a last pass that stops where the budget ends.  A
@@ -32,9 +33,9 @@ def _block(doc_id: Column, seed: int) -> Column:
     return F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(BLOCKS)).cast("int")
 
 
-def _words(text: Column) -> Column:
-    """Words of a text, at least one, so that every document counts."""
-    return F.greatest(F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"\S+")), F.lit(1)).cast("long")
+def _bytes(text: Column) -> Column:
+    """UTF-8 bytes of a text, at least one, so that every document counts."""
+    return F.greatest(F.octet_length(F.coalesce(text, F.lit(""))), F.lit(1)).cast("long")
 
 
 def find_exponent(shares: DataFrame, repetition_limit: float | None, target_entropy: float | None) -> float:
@@ -68,30 +69,30 @@ def mix_plan(
     docs: DataFrame,
     repetition_limit: float | None = 2.0,
     target_entropy: float | None = None,
-    budget_words: int | None = None,
+    budget_bytes: int | None = None,
     seed: int = SEED,
 ) -> DataFrame:
     """Which blocks of each source are used in which pass: ``source``, ``block``, ``epoch``, ``position``, ``weight``.
 
-    Without ``budget_words`` the budget is the smallest that uses every document at least once.
+    Without ``budget_bytes`` the budget is the smallest that uses every document at least once.
     """
     source = F.coalesce("source", F.lit(""))
     blocks = docs.groupBy(source.alias("source"), _block(F.col("doc_id"), seed).alias("block"))
-    blocks = saved(blocks.agg(F.sum(_words(F.col("text"))).alias("words")), "mix-blocks")
-    total = blocks.agg(F.sum("words")).first()[0] or 0
-    sources = blocks.groupBy("source").agg(F.sum("words").alias("source_words"))
-    sources = saved(sources.withColumn("share", F.col("source_words") / F.lit(float(max(total, 1)))), "mix-shares")
+    blocks = saved(blocks.agg(F.sum(_bytes(F.col("text"))).alias("bytes")), "mix-blocks")
+    total = blocks.agg(F.sum("bytes")).first()[0] or 0
+    sources = blocks.groupBy("source").agg(F.sum("bytes").alias("source_bytes"))
+    sources = saved(sources.withColumn("share", F.col("source_bytes") / F.lit(float(max(total, 1)))), "mix-shares")
     power = find_exponent(sources, repetition_limit, target_entropy)
     norm, largest = sources.agg(F.sum(F.pow("share", F.lit(power))), F.max("share")).first()
-    budget = budget_words if budget_words is not None else total * (norm or 1.0) * (largest or 1.0) ** (1 - power)
+    budget = budget_bytes if budget_bytes is not None else total * (norm or 1.0) * (largest or 1.0) ** (1 - power)
 
     weight = F.pow("share", F.lit(power)) / F.lit(norm or 1.0)
     sources = sources.withColumn("weight", weight).withColumn("allotted", F.col("weight") * F.lit(float(budget)))
-    passes = F.sequence(F.lit(0), F.ceil(F.col("allotted") / F.col("source_words")).cast("int") - 1)
+    passes = F.sequence(F.lit(0), F.ceil(F.col("allotted") / F.col("source_bytes")).cast("int") - 1)
     epochs = sources.where("allotted > 0").withColumn("epoch", F.explode(passes))
     order = F.xxhash64("source", "epoch", "block", F.lit(seed))
     before = Window.partitionBy("source", "epoch").orderBy(order, "block").rowsBetween(Window.unboundedPreceding, 0)
-    middle = F.col("epoch") * F.col("source_words") + F.sum("words").over(before) - F.col("words") / 2
+    middle = F.col("epoch") * F.col("source_bytes") + F.sum("bytes").over(before) - F.col("bytes") / 2
     plan = epochs.join(blocks, "source").withColumn("position", middle / F.col("allotted")).where("position < 1")
     return saved(plan.select("source", "block", "epoch", "position", "weight"), "mix-plan")
 
@@ -99,7 +100,7 @@ def mix_plan(
 def mix(docs: DataFrame, seed: int = SEED, **target: float | None) -> DataFrame:
     """``row`` (all columns of ``docs``), ``epoch``, ``position`` and ``weight`` for every use of a document.
 
-    A null source counts as the empty one, a text without words as one word.
+    A null source counts as the empty one, an empty text as one byte.
     Rows that repeat an id, or have none, are used together.  See ``mix_plan`` for the target.
     """
     plan = mix_plan(docs, seed=seed, **target)
