@@ -110,7 +110,8 @@ def products(rows: DataFrame, centred: Callable[[pd.Series], np.ndarray]) -> np.
         for batch in batches:
             for i, row in zip(batch["i"], batch["row"], strict=True):
                 totals[i] = totals.get(i, 0) + row
-        yield pd.DataFrame({"i": pd.Series(list(totals), dtype="int64"), "row": list(totals.values())})
+        if totals:
+            yield pd.DataFrame({"i": list(totals), "row": list(totals.values())})
 
     schema = "i long, row array<double>"
     rows = rows.mapInPandas(multiply, schema).repartition("i").mapInPandas(add, schema).collect()
