@@ -17,6 +17,7 @@ ORACLE_SQL: dict[str, str] = {
     "silver_posts": layers.SILVER_POSTS_SQL,
     "silver_scan": layers.SILVER_SCAN_SQL,
     "bronze_scan": layers.BRONZE_SCAN_SQL,
+    "bronze_compaction": layers.BRONZE_SCAN_SQL,
     "engagement_level": layers.ENGAGEMENT_LEVEL_SQL,
     "text_for_embedding": layers.TEXT_FOR_EMBEDDING_SQL,
     "keyword_match": layers.KEYWORD_MATCH_SQL,
@@ -24,6 +25,7 @@ ORACLE_SQL: dict[str, str] = {
     "gold_date_range_scan": layers.GOLD_DATE_RANGE_SCAN_SQL,
     "gold_stream": layers.GOLD_POSTS_SQL,
     "medallion_refresh": layers.GOLD_POSTS_SQL,
+    "incremental_refresh": layers.GOLD_POSTS_SQL,
     "silver_stream": layers.SILVER_POSTS_SQL,
     "silver_posts_legacy_urls": layers.SILVER_POSTS_LEGACY_URLS_SQL,
     "topic_flags": layers.TOPIC_FLAGS_SQL,

@@ -22,7 +22,7 @@ from threadmill.operators import gold as G
 from threadmill.operators import silver as S
 from threadmill.plans.common import bronze, gold, silver
 from threadmill.schemas import FLAG_COLUMNS, SILVER
-from threadmill.session import run_folder, use_utc
+from threadmill.session import remove_own, run_folder, use_utc
 from threadmill.sources import bronze as bronze_layer
 from threadmill.sources import layers as L
 from threadmill.sources.tables import read_table
@@ -81,6 +81,21 @@ def bronze_scan(spark: SparkSession, tables_dir: str, subreddit: str | None = No
     return bronze_layer.bronze_scan(spark, root, subreddit)
 
 
+def bronze_compaction(spark: SparkSession, tables_dir: str, target_bytes: int = bronze_layer.TARGET_BYTES) -> DataFrame:
+    """Land the bronze table in its many hourly folders, compact all of them, and read the layer back.
+
+    The small files, which this run has written itself, are removed once the large ones are complete.
+    """
+    use_utc(spark)
+    root, rows = run_folder(spark, "bronze_layer"), read_table(spark, tables_dir, "bronze_posts")
+    bronze_layer.bronze_sink(rows, root)
+    until = rows.agg(F.max(bronze_layer.hour("dt"))).first()[0]
+    if until is not None:
+        bronze_layer.compact_bronze(spark, root, until, target_bytes)
+        remove_own(spark, f"{root}/subreddit=*")
+    return bronze_layer.bronze_scan(spark, root)
+
+
 def junk_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.junk_filter(bronze(spark, tables_dir))
 
@@ -118,14 +133,15 @@ def write_gold(spark: SparkSession, gold_df: DataFrame, name: str) -> DataFrame:
 
 
 def gold_posts(spark: SparkSession, tables_dir: str, as_of: _dt.date | str = T.DEFAULT_AS_OF) -> DataFrame:
-    """Enrich silver into gold, write it partitioned by creation day, return the table."""
-    return write_gold(spark, gold(spark, tables_dir, as_of), "gold_posts")
+    """Write silver, enrich what a reader finds there into gold, write it by creation day and return the table."""
+    words = read_table(spark, tables_dir, "sentiment_words")
+    return write_gold(spark, G.gold_posts(silver_posts(spark, tables_dir, as_of), words), "gold_posts")
 
 
 def medallion_refresh(spark: SparkSession, tables_dir: str, as_of: _dt.date | str = T.DEFAULT_AS_OF) -> DataFrame:
     """Rebuild silver from all of bronze, then gold from the silver just written.
 
-    Each table is published as a new snapshot only after its data is complete,
+    Each table is published as a new version only after its data is complete,
     so readers never see a mix of old and new partitions.
     """
     root = run_folder(spark, "medallion")

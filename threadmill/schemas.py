@@ -157,6 +157,16 @@ POST_VECTORS = _schema(
     ]
 )
 
+# The search corpus with its vectors; the digest tells texts apart without reading them.
+CORPUS_VECTORS = _schema(
+    [
+        ("post_id", StringType()),
+        ("search_text", StringType()),
+        ("embedding", ArrayType(FloatType())),
+        ("text_digest", StringType()),
+    ]
+)
+
 SEARCH_REQUESTS = _schema(
     [
         ("request_id", LongType()),

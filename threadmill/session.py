@@ -38,3 +38,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def remove_own(spark: SparkSession, pattern: str) -> None:
+    """Remove the files and folders that match ``pattern``.  Only for what the calling run has written itself."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    for status in files.globStatus(path):
+        files.delete(status.getPath(), True)
