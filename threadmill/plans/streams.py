@@ -1,8 +1,7 @@
 """Streaming jobs run over the input tables.
 
-Each job lands its input table as a folder of files, runs the stream until
-every file is processed (``availableNow``), and returns what its sink holds.
-Landing in several files gives the stream several micro-batches.
+Each job streams its input table's files from where they lie until every file is
+processed (``availableNow``), and returns what its sink holds.
 """
 
 from __future__ import annotations
@@ -12,20 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from threadmill.functions.text import DEFAULT_AS_OF
 from threadmill.operators.vectors import attach_embeddings
 from threadmill.schemas import GOLD, SILVER
-from threadmill.session import run_folder, use_utc
+from threadmill.session import run_folder, table_path, use_utc
 from threadmill.sources import bronze as bronze_layer
 from threadmill.sources.tables import read_table
 from threadmill.streaming import ingest as SI
 from threadmill.streaming import layers as SL
 from threadmill.streaming import requests as SR
 
-LANDING_FILES = 8
-
-
-def land(df: DataFrame, path: str, files: int = LANDING_FILES) -> str:
-    """Write ``df`` as ``files`` Parquet files for a stream to pick up."""
-    df.repartition(files).write.mode("errorifexists").parquet(path)
-    return path
+def table_files(tables_dir: str, name: str) -> str:
+    """A table's files, whether it is a folder or a single file, which streams accept only as a pattern."""
+    return table_path(tables_dir, name) + "*"
 
 
 def run_to_end(query) -> None:
@@ -37,9 +32,8 @@ def run_to_end(query) -> None:
 def silver_stream(spark: SparkSession, tables_dir: str, max_files: int = 2) -> DataFrame:
     use_utc(spark)
     root = run_folder(spark, "silver_stream")
-    land(read_table(spark, tables_dir, "bronze_posts"), f"{root}/bronze")
     query = SL.start_silver_stream(
-        spark, f"{root}/bronze", f"{root}/silver", f"{root}/_checkpoint", DEFAULT_AS_OF, max_files=max_files,
+        spark, table_files(tables_dir, "bronze_posts"), f"{root}/silver", f"{root}/_checkpoint", DEFAULT_AS_OF, max_files=max_files,
         source_format="parquet",
     )
     run_to_end(query)
@@ -49,10 +43,9 @@ def silver_stream(spark: SparkSession, tables_dir: str, max_files: int = 2) -> D
 def gold_stream(spark: SparkSession, tables_dir: str, max_files: int = 2) -> DataFrame:
     use_utc(spark)
     root = run_folder(spark, "gold_stream")
-    land(read_table(spark, tables_dir, "bronze_posts"), f"{root}/bronze")
     words = read_table(spark, tables_dir, "sentiment_words")
     query = SL.start_gold_stream(
-        spark, f"{root}/bronze", words, f"{root}/gold", f"{root}/_checkpoint", DEFAULT_AS_OF, max_files=max_files,
+        spark, table_files(tables_dir, "bronze_posts"), words, f"{root}/gold", f"{root}/_checkpoint", DEFAULT_AS_OF, max_files=max_files,
         source_format="parquet",
     )
     run_to_end(query)
@@ -62,14 +55,13 @@ def gold_stream(spark: SparkSession, tables_dir: str, max_files: int = 2) -> Dat
 def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the feed into a bronze folder of its own and return the bronze rows written.
 
-    The listing is landed as one batch of files, in which the stream orders
-    each community's polls by time; later polls belong in later files.
+    The table's files hold polls in any order.  They are read as one batch, in
+    which the stream orders each community's polls by time.
     """
     use_utc(spark)
     root = run_folder(spark, "ingest_stream")
-    land(read_table(spark, tables_dir, "feed_listing"), f"{root}/listing")
     checkpoints = read_table(spark, tables_dir, "checkpoints")
-    query = SI.start_ingest_stream(spark, f"{root}/listing", checkpoints, f"{root}/bronze", f"{root}/_checkpoint")
+    query = SI.start_ingest_stream(spark, table_files(tables_dir, "feed_listing"), checkpoints, f"{root}/bronze", f"{root}/_checkpoint")
     run_to_end(query)
     return bronze_layer.bronze_scan(spark, f"{root}/bronze").drop("url")
 
@@ -78,9 +70,8 @@ def search_request_stream(spark: SparkSession, tables_dir: str, max_files: int =
     root = run_folder(spark, "search_request_stream")
     attached = attach_embeddings(read_table(spark, tables_dir, "post_vectors"), read_table(spark, tables_dir, "bronze_posts"))
     attached.write.mode("errorifexists").parquet(f"{root}/vectors")
-    land(read_table(spark, tables_dir, "search_requests"), f"{root}/requests", 4)
     query = SR.start_request_stream(
-        spark, f"{root}/requests", f"{root}/vectors", f"{root}/answers", f"{root}/_checkpoint", max_files
+        spark, table_files(tables_dir, "search_requests"), f"{root}/vectors", f"{root}/answers", f"{root}/_checkpoint", max_files
     )
     run_to_end(query)
     return SR.read_answers(spark, f"{root}/answers")
