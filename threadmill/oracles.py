@@ -5,7 +5,7 @@ statements live beside the jobs they describe; this module only gathers them
 under the jobs' names.
 """
 
-from threadmill.plans import ingest, layers, reports, search, vectors
+from threadmill.plans import ingest, layers, refresh, reports, search, vectors
 
 ORACLE_SQL: dict[str, str] = {
     "junk_filter": layers.JUNK_FILTER_SQL,
@@ -58,5 +58,7 @@ ORACLE_SQL: dict[str, str] = {
     "embed_posts": search.EMBED_POSTS_SQL,
     "embed_queries": search.EMBED_QUERIES_SQL,
     "semantic_search": search.SEMANTIC_SEARCH_SQL,
+    "encoder_search": search.ENCODER_SEARCH_SQL,
+    "feed_to_search": refresh.FEED_TO_SEARCH_SQL,
     "semantic_search_sampled": search.SEMANTIC_SEARCH_SAMPLED_SQL,
 }
