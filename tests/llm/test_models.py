@@ -56,6 +56,14 @@ def test_language_of_new_texts(corpus, odd):
     assert language.fit(docs.limit(0)) is None
 
 
+def test_language_is_learned_only_from_allowed_rows(corpus):
+    random.seed(3)
+    rows = [(i, prose(lang), lang, "x") for i, lang in enumerate(["en", "de"] * 20)]
+    changed = [(i, t if i < 20 else "zzz qqq", lang, s) for i, t, lang, s in rows] + [(99, "zzz qqq", None, "x")]
+    a, b = (language.fit(corpus(r).withColumn("learn", (F.col("doc_id") < 20) | (F.col("doc_id") == 99))) for r in (rows, changed))
+    assert a.languages == b.languages and np.array_equal(a.idf, b.idf) and np.array_equal(a.centroids, b.centroids)
+
+
 def test_fingerprints(corpus, odd):
     random.seed(4)
     words = [str(random.random()) for _ in range(4000)]

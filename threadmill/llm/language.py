@@ -92,10 +92,13 @@ class LanguageModel:
 def fit(docs: DataFrame) -> LanguageModel | None:
     """A model from ``text`` and ``lang`` of the rows of ``docs`` where ``learn`` is true.
 
-    Rows without a language or an id teach only how common n-grams are.  None if nothing can be learned.
+    Other rows teach nothing, not even how common n-grams are.  Rows without an id teach only that.  Of a
+    language's documents those with the smallest hashes of their ids are examples, and all rows of a repeated
+    id.  Among equally near languages the first one learned wins.  None if nothing can be learned.
     """
+    docs = docs.where("learn and lang is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = docs.where("learn and lang is not null and doc_id is not null").select("doc_id", "lang")
+    ids = docs.where("doc_id is not null").select("doc_id", "lang")
     ids = ids.withColumn("place", F.row_number().over(order)).where(F.col("place") <= EXAMPLES_PER_LANGUAGE)
     # At most MAX_EXAMPLES ids; the first examples of every language come first.
     ids = ids.orderBy("place", "lang").limit(MAX_EXAMPLES).select("doc_id").distinct()
@@ -125,7 +128,7 @@ def fit(docs: DataFrame) -> LanguageModel | None:
         least = [float(np.quantile(o, 1 - ACCEPTED)) if len(o) else 1.0 for o in own]
         return pd.DataFrame({"lang": examples["lang"].iloc[0], "centroid": list(centres), "least": least})
 
-    examples = docs.select("doc_id", "text", "lang").where("lang is not null").join(F.broadcast(ids), "doc_id")
+    examples = docs.select("doc_id", "text", "lang").join(F.broadcast(ids), "doc_id")
     rows = examples.groupBy("lang").applyInPandas(centroids, "lang string, centroid array<float>, least double").collect()
     if not rows:
         return None
