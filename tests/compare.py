@@ -37,7 +37,7 @@ def _value(v):
         return int(v)
     if isinstance(v, np.bool_):
         return bool(v)
-    if isinstance(v, pd.Timestamp | _dt.datetime):
+    if isinstance(v, pd.Timestamp | _dt.date):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)

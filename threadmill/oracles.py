@@ -5,7 +5,7 @@ statements live beside the jobs they describe; this module only gathers them
 under the jobs' names.
 """
 
-from threadmill.plans import ingest, layers, refresh, reports, search, vectors
+from threadmill.plans import ingest, layers, refresh, reports, search, trends, vectors
 
 ORACLE_SQL: dict[str, str] = {
     "junk_filter": layers.JUNK_FILTER_SQL,
@@ -61,4 +61,10 @@ ORACLE_SQL: dict[str, str] = {
     "encoder_search": search.ENCODER_SEARCH_SQL,
     "feed_to_search": refresh.FEED_TO_SEARCH_SQL,
     "semantic_search_sampled": search.SEMANTIC_SEARCH_SAMPLED_SQL,
+    "current_posts": trends.CURRENT_POSTS_SQL,
+    "rising_posts": trends.RISING_POSTS_SQL,
+    "topic_spikes": trends.TOPIC_SPIKES_SQL,
+    "emerging_terms": trends.EMERGING_TERMS_SQL,
+    "keyword_audit": trends.KEYWORD_AUDIT_SQL,
+    "stream_lag_report": trends.STREAM_LAG_REPORT_SQL,
 }

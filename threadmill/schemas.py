@@ -72,6 +72,11 @@ BRONZE_RECORD_COLUMNS = [
     "dt",
 ]
 
+# One row per post: its latest record and when it was first ingested.
+CURRENT_POSTS = _schema(
+    [(f.name, f.dataType) for f in BRONZE.fields if f.name not in ("url", "dt")] + [("first_ingested", LongType())]
+)
+
 CHECKPOINT = _schema(
     [
         ("subreddit", StringType()),
