@@ -183,6 +183,9 @@ SEARCH_REQUESTS = _schema(
     ]
 )
 
+# One row per text and run that sent it to a sentiment model; the digest stands for the text.
+SENTIMENT_LABELS = _schema([("digest", StringType()), ("sentiment", StringType()), ("run", StringType())])
+
 SENTIMENT_WORDS = _schema([("word", StringType()), ("polarity", StringType())])
 
 
