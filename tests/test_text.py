@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from threadmill.functions import text as T
 from threadmill.functions.engagement import engagement_level
