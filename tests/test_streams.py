@@ -62,6 +62,20 @@ def test_ingest_stream_restart_within_a_poll(spark, tmp_path):
     assert sorted(r.id for r in bronze_scan(spark, f"{root}/bronze").collect()) == ["p1", "p3", "p4", "p7"]
 
 
+def test_micro_batches_in_any_order_save_what_one_batch_saves(spark, odd_tables, tmp_path):
+    root = str(tmp_path)
+    listing = read_table(spark, odd_tables, "feed_listing")
+    # Rows of every poll lie in every file, the newest polls in the first.
+    listing.repartition(5, F.xxhash64("id", "score")).sortWithinPartitions(F.desc("fetched_at")).write.parquet(f"{root}/listing")
+    checkpoints = read_table(spark, odd_tables, "checkpoints")
+    query = SI.start_ingest_stream(spark, f"{root}/listing", checkpoints, f"{root}/bronze", f"{root}/ck", max_files=2)
+    _run(query)
+    assert len([p for p in query.recentProgress if p.numInputRows]) == 3
+    streamed = bronze_scan(spark, f"{root}/bronze").drop("url")
+    batch = I.bronze_record(I.saved_rows(listing, checkpoints, None)).select(*streamed.columns)
+    assert batch.count() > 0 and differences(streamed.toPandas(), batch.toPandas()) == []
+
+
 def test_ingest_state_sees_one_row_for_each_poll_of_a_task(spark):
     poll, _ = _polls(spark)
     listing = poll([(f"p{i}", float(i)) for i in range(5000)], 0).unionByName(poll([("q", 7.5)], 1)).coalesce(1)

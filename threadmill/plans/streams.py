@@ -52,16 +52,17 @@ def gold_stream(spark: SparkSession, tables_dir: str, max_files: int = 2) -> Dat
     return spark.read.schema(GOLD).parquet(f"{root}/gold").select(*GOLD.fieldNames())
 
 
-def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_stream(spark: SparkSession, tables_dir: str, max_files: int = 1000) -> DataFrame:
     """Stream the feed into a bronze folder of its own and return the bronze rows written.
 
-    The table's files hold polls in any order.  They are read as one batch, in
-    which the stream orders each community's polls by time.
+    A micro-batch reads at most ``max_files`` files, which may hold the polls in any order.
     """
     use_utc(spark)
     root = run_folder(spark, "ingest_stream")
     checkpoints = read_table(spark, tables_dir, "checkpoints")
-    query = SI.start_ingest_stream(spark, table_files(tables_dir, "feed_listing"), checkpoints, f"{root}/bronze", f"{root}/_checkpoint")
+    query = SI.start_ingest_stream(
+        spark, table_files(tables_dir, "feed_listing"), checkpoints, f"{root}/bronze", f"{root}/_checkpoint", max_files=max_files
+    )
     run_to_end(query)
     return bronze_layer.bronze_scan(spark, f"{root}/bronze").drop("url")
 

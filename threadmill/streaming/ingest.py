@@ -1,17 +1,19 @@
 """Feed ingest as a restartable stream, with one high-water mark per community in state.
 
-Two queries read the listing files.  The first sees only communities and times:
-each task reduces its rows to the largest truncated creation second of every
-poll, and these few rows meet by community, where the state holds the mark.  It
-writes the mark before each poll.  The second query joins these marks to the
-listing rows and keeps those above theirs, so the rows of a large community stay
-spread over many tasks.
-
-When a poll is spread over several micro-batches, or the stream stops within
-one, its smallest written mark is the one before its first row, and holds for
-the rest.  Polls must arrive in time order.  Marks are seeded from the stored
-checkpoint table, joined onto the stream as a static table.  Both file sinks log
-every committed batch, so bronze output is exactly-once across restarts.
+Three queries follow each other.  The first reads the listing files in bounded
+micro-batches and sees only communities and times: each task reduces its rows to
+the largest truncated creation second of every poll.  The second takes all of
+these few rows at once, orders them by poll and, with each community's mark in
+its state, writes the mark before each poll.  The third reads the listing again,
+in bounded micro-batches, and keeps the rows above the mark before their poll.
+So files may hold the polls of a run in any order, and the rows of a large
+community stay spread over many tasks.
+
+When a run stops within a poll, that poll's smallest written mark is the one
+before its first row, and holds for the rest.  Across runs, polls must arrive in
+time order.  Marks are seeded from the stored checkpoint table, joined onto the
+stream as a static table.  All file sinks log every committed batch, so bronze
+output is exactly-once across restarts.
 """
 
 from __future__ import annotations
@@ -52,6 +54,12 @@ def _marks_before(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     yield pd.DataFrame({"subreddit": key[0], "poll": newest.index, "before": marks[:-1]})
 
 
+def _written(stream: DataFrame, folder: str, progress: str, name: str) -> None:
+    """Append all that ``stream`` has not yet delivered to ``folder``."""
+    writer = stream.writeStream.format("parquet").option("path", folder).option("checkpointLocation", progress)
+    writer.outputMode("append").trigger(availableNow=True).queryName(name).start().awaitTermination()
+
+
 def listing_stream(spark: SparkSession, listing_root: str, max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(LISTING)
     if max_files is not None:
@@ -59,12 +67,16 @@ def listing_stream(spark: SparkSession, listing_root: str, max_files: int | None
     return reader.parquet(listing_root)
 
 
-def poll_marks(stream: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """``subreddit``, ``poll`` (microseconds) and the mark ``before`` it, once for every micro-batch that shows the poll."""
+def poll_maxima(stream: DataFrame) -> DataFrame:
+    """``subreddit``, ``poll`` (microseconds) and its ``newest`` second, once for every task that shows the poll."""
     times = stream.select(
         "subreddit", F.unix_micros("fetched_at").alias("poll"), truncated_seconds("created_utc").alias("newest")
     )
-    maxima = times.where("poll is not null and newest is not null").mapInPandas(_poll_maxima, _POLL_MAX)
+    return times.where("poll is not null and newest is not null").mapInPandas(_poll_maxima, _POLL_MAX)
+
+
+def poll_marks(maxima: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """``subreddit``, ``poll`` and the mark ``before`` it, once for every micro-batch of ``maxima`` that shows the poll."""
     seeds = checkpoints.select("subreddit", F.col("last_created_utc").alias("seed"))
     seeded = maxima.join(seeds, "subreddit", "left").withColumn("seed", F.coalesce("seed", F.lit(0).cast("long")))
     return seeded.groupBy("subreddit").applyInPandasWithState(
@@ -105,17 +117,9 @@ def start_ingest_stream(
     """
     use_utc(spark)
     marks_root = f"{checkpoint}/marks"
-    marking = (
-        poll_marks(listing_stream(spark, listing_root, max_files), checkpoints)
-        .writeStream.format("parquet")
-        .option("path", f"{marks_root}/polls")
-        .option("checkpointLocation", f"{marks_root}/progress")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .queryName("ingest_marks")
-        .start()
-    )
-    marking.awaitTermination()
+    _written(poll_maxima(listing_stream(spark, listing_root, max_files)), f"{marks_root}/newest", f"{marks_root}/newest-progress", "ingest_polls")
+    maxima = spark.readStream.schema(_POLL_MAX).parquet(f"{marks_root}/newest")
+    _written(poll_marks(maxima, checkpoints), f"{marks_root}/polls", f"{marks_root}/progress", "ingest_marks")
     marks = spark.read.schema(_POLL_MARK).parquet(f"{marks_root}/polls")
     records = bronze_record(kept_listing(listing_stream(spark, listing_root, max_files), marks), base_url)
     return (
