@@ -33,10 +33,10 @@ def gather(flat: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 class PieceEncoder:
-    """Turns texts into arrays of ids; ``encode`` maps pieces to lists of ids."""
+    """Turns texts into arrays of ids; ``encode`` maps pieces to lists of ids, of which about ``remembered`` are kept."""
 
-    def __init__(self, encode: Encoder):
-        self.encode = encode
+    def __init__(self, encode: Encoder, remembered: int = REMEMBERED):
+        self.encode, self.remembered = encode, remembered
         self._forget()
 
     def _forget(self) -> None:
@@ -53,7 +53,7 @@ class PieceEncoder:
             self.size, self.ids = np.r_[self.size, size], np.r_[self.ids, ids]
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.number) > REMEMBERED:
+        if len(self.number) > self.remembered:
             self._forget()
         number = self.number.__getitem__
         column = pa.array(texts, pa.large_string())

@@ -32,6 +32,8 @@ from threadmill.session import run_folder
 END_ID = 2
 #: Stands for a null doc_id in the files.
 NO_ID = np.iinfo(np.int64).min
+#: Pieces of text whose ids a Python process remembers: about 150 MB.
+REMEMBERED = 1_000_000
 
 
 def storage(uri: str) -> tuple[fs.FileSystem, str]:
@@ -50,6 +52,14 @@ def read_tokenizer(tokenizer_file: str) -> Tokenizer:
     return tokenizer
 
 
+@lru_cache(maxsize=1)
+def piece_encoder(tokenizer_file: str) -> PieceEncoder:
+    """Stays in the Python process, so that a task knows the pieces that earlier ones have met."""
+    tokenizer = read_tokenizer(tokenizer_file)
+    # The fast call leaves out where each token lies in the text.
+    return PieceEncoder(lambda new: [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)], REMEMBERED)
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
     """Encode ``docs`` into ``folder`` and return the table of parts.
 
@@ -59,9 +69,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     """
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = read_tokenizer(tokenizer_file)
-        encode = PieceEncoder(lambda new: [e.ids for e in tokenizer.encode_batch(new, add_special_tokens=False)])
-        width = "<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+        encode = piece_encoder(tokenizer_file)
+        width = "<u2" if max(read_tokenizer(tokenizer_file).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
         store, path = storage(folder)
         part = TaskContext.get().partitionId()
         name, at, count, files = f"{part:06d}-{uuid.uuid4().hex}", 0, 0, []
