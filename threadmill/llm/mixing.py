@@ -114,7 +114,9 @@ def mix(docs: DataFrame, seed: int = SEED, **target: float | None) -> DataFrame:
 
 def mixed_order(docs: DataFrame, **target: float | None) -> DataFrame:
     """The mixed documents with the columns of ``docs``, in the order of the mix."""
-    uses = mix(docs, **target).repartitionByRange("position").sortWithinPartitions("position", F.xxhash64("row.doc_id"))
+    # Documents of a block share a position; the second key lets them spread over several tasks.
+    order = ["position", F.xxhash64("row.doc_id")]
+    uses = mix(docs, **target).repartitionByRange(*order).sortWithinPartitions(*order)
     return uses.select(*[F.col("row").getField(name).alias(name) for name in docs.columns])
 
 
