@@ -37,6 +37,14 @@ def test_silver_stream_restart_equals_batch(spark, odd_tables, tmp_path):
     assert differences(streamed, batch) == []
 
 
+def test_a_batch_adds_one_file_a_day(spark, odd_tables, tmp_path):
+    root = str(tmp_path)
+    read_table(spark, odd_tables, "bronze_posts").repartition(5).write.parquet(f"{root}/bronze")
+    _run(SL.start_silver_stream(spark, f"{root}/bronze", f"{root}/silver", f"{root}/ck", source_format="parquet", max_bytes=1 << 30))
+    files = spark.read.parquet(f"{root}/silver").inputFiles()
+    assert len({file.rpartition("/")[0] for file in files}) == len(files) > 1
+
+
 T0 = dt.datetime(2024, 2, 20)
 
 

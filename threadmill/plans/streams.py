@@ -18,6 +18,10 @@ from threadmill.streaming import ingest as SI
 from threadmill.streaming import layers as SL
 from threadmill.streaming import requests as SR
 
+#: Size of the files that a micro-batch reads, so that their number follows the data and not how it is cut into files.
+BATCH_BYTES = 256 << 20
+
+
 def table_files(tables_dir: str, name: str) -> str:
     """A table's files, whether it is a folder or a single file, which streams accept only as a pattern."""
     return table_path(tables_dir, name) + "*"
@@ -29,23 +33,23 @@ def run_to_end(query) -> None:
         raise RuntimeError(f"stream {query.name} failed: {query.exception()}")
 
 
-def silver_stream(spark: SparkSession, tables_dir: str, max_files: int = 2) -> DataFrame:
+def silver_stream(spark: SparkSession, tables_dir: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
     use_utc(spark)
     root = run_folder(spark, "silver_stream")
     query = SL.start_silver_stream(
-        spark, table_files(tables_dir, "bronze_posts"), f"{root}/silver", f"{root}/_checkpoint", DEFAULT_AS_OF, max_files=max_files,
+        spark, table_files(tables_dir, "bronze_posts"), f"{root}/silver", f"{root}/_checkpoint", DEFAULT_AS_OF, max_bytes=max_bytes,
         source_format="parquet",
     )
     run_to_end(query)
     return spark.read.schema(SILVER).parquet(f"{root}/silver").select(*SILVER.fieldNames())
 
 
-def gold_stream(spark: SparkSession, tables_dir: str, max_files: int = 2) -> DataFrame:
+def gold_stream(spark: SparkSession, tables_dir: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
     use_utc(spark)
     root = run_folder(spark, "gold_stream")
     words = read_table(spark, tables_dir, "sentiment_words")
     query = SL.start_gold_stream(
-        spark, table_files(tables_dir, "bronze_posts"), words, f"{root}/gold", f"{root}/_checkpoint", DEFAULT_AS_OF, max_files=max_files,
+        spark, table_files(tables_dir, "bronze_posts"), words, f"{root}/gold", f"{root}/_checkpoint", DEFAULT_AS_OF, max_bytes=max_bytes,
         source_format="parquet",
     )
     run_to_end(query)
