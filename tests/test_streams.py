@@ -15,6 +15,7 @@ from threadmill.sources.checkpoints import current_marks
 from threadmill.sources.tables import read_table
 from threadmill.streaming import ingest as SI
 from threadmill.streaming import layers as SL
+from threadmill.streaming import requests as SR
 
 
 def _run(query):
@@ -45,6 +46,18 @@ def test_a_batch_adds_one_file_a_day(spark, odd_tables, tmp_path):
     assert len({file.rpartition("/")[0] for file in files}) == len(files) > 1
 
 
+def test_many_small_files_of_requests_are_answered_in_one_batch(spark, tmp_path):
+    root = str(tmp_path)
+    vectors = [(f"p{i}", "a", [1.0, float(i)]) for i in range(6)]
+    spark.createDataFrame(vectors, "post_id string, model string, embedding array<float>").write.parquet(f"{root}/vectors")
+    asked = [(i, "a", [1.0, float(i)], 1, T0) for i in range(6)]
+    columns = "request_id long, model string, query_embedding array<float>, k int, requested_at timestamp"
+    spark.createDataFrame(asked, columns).repartition(6).write.parquet(f"{root}/requests")
+    _run(SR.start_request_stream(spark, f"{root}/requests", f"{root}/vectors", f"{root}/answers", f"{root}/ck", max_bytes=1 << 30))
+    assert [p.name for p in (tmp_path / "answers").iterdir()] == ["batch_id=0"]
+    assert {(r.request_id, r.post_id) for r in SR.read_answers(spark, f"{root}/answers").collect()} == {(i, f"p{i}") for i in range(6)}
+
+
 T0 = dt.datetime(2024, 2, 20)
 
 

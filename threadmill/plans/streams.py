@@ -71,12 +71,12 @@ def ingest_stream(spark: SparkSession, tables_dir: str, max_files: int = 1000) -
     return bronze_layer.bronze_scan(spark, f"{root}/bronze").drop("url")
 
 
-def search_request_stream(spark: SparkSession, tables_dir: str, max_files: int = 2) -> DataFrame:
+def search_request_stream(spark: SparkSession, tables_dir: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
     root = run_folder(spark, "search_request_stream")
     attached = attach_embeddings(read_table(spark, tables_dir, "post_vectors"), read_table(spark, tables_dir, "bronze_posts"))
     attached.write.mode("errorifexists").parquet(f"{root}/vectors")
     query = SR.start_request_stream(
-        spark, table_files(tables_dir, "search_requests"), f"{root}/vectors", f"{root}/answers", f"{root}/_checkpoint", max_files
+        spark, table_files(tables_dir, "search_requests"), f"{root}/vectors", f"{root}/answers", f"{root}/_checkpoint", max_bytes=max_bytes
     )
     run_to_end(query)
     return SR.read_answers(spark, f"{root}/answers")

@@ -13,12 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadmill.operators.vectors import search_stored
 from threadmill.schemas import SEARCH_REQUESTS
+from threadmill.streaming.layers import batch_limit
 
 
-def request_stream(spark: SparkSession, requests_root: str, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SEARCH_REQUESTS)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+def request_stream(spark: SparkSession, requests_root: str, max_files: int | None = None, max_bytes: int | None = None) -> DataFrame:
+    reader = batch_limit(spark.readStream.schema(SEARCH_REQUESTS), max_files, max_bytes)
     return reader.parquet(requests_root)
 
 
@@ -29,8 +28,12 @@ def start_request_stream(
     results_root: str,
     checkpoint: str,
     max_files: int | None = None,
+    max_bytes: int | None = None,
 ) -> StreamingQuery:
-    """Search each new batch of requests against the attached vectors stored at ``vectors_table``."""
+    """Search each new batch of requests against the attached vectors stored at ``vectors_table``.
+
+    Every batch reads all vectors, so few large batches cost less than many small ones.
+    """
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         attached = batch.sparkSession.read.parquet(vectors_table)
@@ -38,7 +41,7 @@ def start_request_stream(
         hits.write.mode("overwrite").parquet(f"{results_root}/batch_id={batch_id}")
 
     return (
-        request_stream(spark, requests_root, max_files)
+        request_stream(spark, requests_root, max_files, max_bytes)
         .writeStream.foreachBatch(answer)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
