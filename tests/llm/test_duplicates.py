@@ -2,12 +2,13 @@
 
 import hashlib
 import random
+import uuid
 
 import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
-from threadmill.llm import exact_dedup, line_dedup, simhash
+from threadmill.llm import exact_dedup, line_dedup, simhash, tables
 from threadmill.llm.components import components
 
 
@@ -111,6 +112,29 @@ def test_lines_with_one_word_changed_are_similar(corpus):
     assert kept == {0: True, 1: False, 2: False, 3: True}
 
 
+def test_marks_never_reject_similar_lines_and_reject_most_others():
+    random.seed(12)
+    words = ["".join(random.choices("abcdefghiß", k=random.randint(2, 8))) for _ in range(400)]
+    lines = [" ".join(random.choices(words, k=random.randint(1, 60))) for _ in range(150)]
+    lines += [t.replace(random.choice(t.split()), "new") for t in lines]
+    _, size, marks = line_dedup.signatures(lines)
+    assert size.tolist() == [len(line_dedup.shingles(t)) for t in lines]
+    a, b = np.triu_indices(len(lines), 1)
+    apart = np.bitwise_count((marks[a] ^ marks[b]).view(np.uint64)).sum(axis=1, dtype=np.int64)
+    maybe = line_dedup._may_be_similar(apart, size[a] + size[b])
+    similar = np.array([line_dedup.jaccard(lines[i], lines[j]) >= 0.8 for i, j in zip(a, b, strict=True)])
+    assert similar.sum() > 50 and maybe[similar].all()
+    assert maybe.sum() < 2 * similar.sum()
+
+
+def test_similar_lines_leave_no_working_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "run_folder", lambda _, name: str(tmp_path / name / uuid.uuid4().hex))
+    line = "The committee will publish its full report on the harbour works before the end of next month"
+    links = line_dedup.similar_lines(spark.createDataFrame([(line,), (line + "!",), ("other words",)], "line string"))
+    assert links.count() == 1
+    assert [p.parent.name for p in tmp_path.glob("*/*")] == ["line-links"]
+
+
 def test_groups_of_variants_match_brute_force(spark, monkeypatch):
     """Many variants of one line, of which some only resemble each other, with groups cut into several blocks."""
     monkeypatch.setattr(line_dedup, "BLOCK_LINES", 20)
