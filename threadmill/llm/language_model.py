@@ -21,7 +21,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.llm.tables import read_corpus, saved
+from threadmill.llm.tables import read_corpus, saved, shuffles_removed
 from threadmill.session import run_folder
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -31,7 +31,7 @@ END = ""
 DISCOUNTED = 5
 #: A word with more than this share of all tokens is looked up in memory, so there are at most 2**18 of them.
 FREQUENT_SHARE = 1 / (1 << 18)
-#: Documents learned from are scored in so many portions, which bounds the disk that a shuffle takes.
+#: Neighbours are counted, and documents learned from are scored, in so many portions, which bounds the disk that a shuffle takes.
 PORTIONS = 4
 
 
@@ -115,9 +115,13 @@ def fit(docs: DataFrame) -> KatzModel:
     scale = (1 - unknown) * total / (total - freed) if total else 1.0
 
     folder = run_folder(docs.sparkSession, "lm-pairs")
-    counted = neighbours(docs).groupBy("history", "word").agg(F.count(F.lit(1)).alias("n"))
-    counted = counted.select(F.xxhash64("history", "word").alias("key"), "history", "word", "n", (F.col("n") > 1).alias("repeated"))
-    counted.write.partitionBy("repeated").parquet(folder)
+    key = F.xxhash64("history", "word")
+    for i in range(PORTIONS):
+        # All copies of a pair are in one portion.
+        counted = neighbours(docs).where(F.pmod(key, F.lit(PORTIONS)) == i).groupBy("history", "word").agg(F.count(F.lit(1)).alias("n"))
+        counted = counted.select(key.alias("key"), "history", "word", "n", (F.col("n") > 1).alias("repeated"))
+        with shuffles_removed(docs.sparkSession):
+            counted.write.mode("append").partitionBy("repeated").parquet(folder)
     pairs = docs.sparkSession.read.schema(counted.schema).parquet(folder)
     pair_kept = good_turing(count_numbers(pairs))
     model = KatzModel(words, pairs, None, total, types, kept, pair_kept, unknown, scale)
