@@ -39,3 +39,14 @@ def test_themes_are_as_tight_as_the_best_of_ten_runs(spark):
 
 def test_no_vectors_no_themes(spark):
     assert themes.post_themes(spark.createDataFrame([], SCHEMA))[0].count() == 0
+
+
+def test_all_runs_share_their_passes_over_the_vectors(spark, monkeypatch):
+    passes = []
+    one_pass = themes._one_pass
+    monkeypatch.setattr(themes, "_one_pass", lambda blocks, centres: passes.append(len(centres)) or one_pass(blocks, centres))
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(4, themes.DIMENSION))[rng.integers(0, 4, 80)] + rng.normal(size=(80, themes.DIMENSION)) * 0.1
+    posts, _ = themes.post_themes(spark.createDataFrame([(f"p{i}", "a", v.tolist()) for i, v in enumerate(x)], SCHEMA), k=4, starts=5)
+    assert posts.select("theme").distinct().count() == 4
+    assert passes[0] == 5 and len(passes) < 20
