@@ -73,3 +73,28 @@ def test_odd_and_missing_documents(odd):
     assert set(found) == {None, 1, 2, 3, 4, 5, 6, 7} and found[4].n_tokens == 14
     assert [r.score for r in lm.score(odd.where("doc_id = 1"), F.lit(True)).collect()] == [0.0]
     assert lm.score(odd.limit(0), F.lit(False)).count() == 0
+
+
+def test_held_out_rows_with_missing_and_repeated_ids(odd):
+    rows = odd.collect()
+    out = {None, 4, 5, 7}
+    found = lm.score(odd, F.col("doc_id").isNull() | F.col("doc_id").isin(4, 5, 7)).collect()
+    plain = Plain([r.text for r in rows if r.doc_id not in out])
+    assert len(found) == len({r.doc_id for r in rows})
+    for r in found:
+        texts = [tokens(row.text) for row in rows if row.doc_id == r.doc_id]
+        score = sum(math.log10(plain.after(h, w)) for t in texts for h, w in zip(["", *t], t, strict=False))
+        known = sum(w in plain.words for t in texts for w in t)
+        assert (r.held_out, r.n_tokens, r.n_known) == (r.doc_id in out, sum(map(len, texts)), known)
+        assert math.isclose(r.score, score, abs_tol=1e-6)
+
+
+def test_held_out_neighbours_are_listed_once_for_all_texts(corpus):
+    texts = ["common " * 300_000 + "rare", "common new pair", "common new pair"]
+    docs = corpus([(i, t, "en", "x") for i, t in enumerate(texts)]).withColumn("held_out", F.col("doc_id") > 0)
+    model = lm.fit(docs)
+    unseen = model.pairs.where("held_out and n = 0").collect()
+    assert sorted((r.history, r.word) for r in unseen) == [("common", "new"), ("new", "pair"), ("pair", "")]
+    # "common" is looked up in memory, the other words by a join.
+    sums = {r.doc_id: (r.n_tokens, r.n_known) for r in lm.word_sums(docs, model).collect()}
+    assert sums == {0: (300_002, 300_002), 1: (4, 2), 2: (4, 2)}

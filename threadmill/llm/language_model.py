@@ -8,9 +8,10 @@ goes to unknown words.  Every history also has one imagined event more than were
 counted, so something is always left for unseen words.  Each distribution adds
 up to one exactly.
 
-The model is three tables: counts of words, counts of neighbours (in partitions
-for single and repeated ones) and the weight of each history's backoff.  Scoring
-joins the tokens to them.  Neighbours are joined by a 64-bit hash.
+The model is three tables: counts of words, counts of neighbours and the weight of
+each history's backoff.  Scoring joins the tokens to them.  Neighbours are joined by
+a 64-bit hash.  Those of the texts held out from learning are listed along with the
+counted ones, so that each is looked up and backs off once for all texts together.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ DISCOUNTED = 5
 #: A word with more than this share of all tokens is looked up in memory, so there are at most 2**18 of them.
 FREQUENT_SHARE = 1 / (1 << 18)
 #: Neighbours are counted, and documents learned from are scored, in so many portions, which bounds the disk that a shuffle takes.
-PORTIONS = 4
+PORTIONS = 2
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,8 @@ class KatzModel:
     words: DataFrame
     """``word`` and ``n``, its count."""
     pairs: DataFrame
-    """``key``, ``history``, ``word``, ``n`` and the partition ``repeated``, whether n is above one."""
+    """``pair``, its ``history`` and ``word``, its count ``n``, zero if only held-out texts have it, and the
+    partitions ``held_out``, whether any of these has it, and ``repeated``, whether n is above one."""
     histories: DataFrame | None
     """``history`` and ``backoff``, log10 of its backoff weight times its count plus one."""
     tokens: int
@@ -52,6 +54,10 @@ class KatzModel:
     scale: float
     """Makes the discounted word probabilities add up to the rest."""
 
+    def pair_log(self) -> Column:
+        """Log10 of the discounted count of a row of ``pairs``."""
+        return F.log10(discounted(F.col("n"), self.pair_discounts))
+
     def word_probability(self, n: Column) -> Column:
         """Of a word with count ``n``; null stands for an unknown word."""
         known = discounted(n, self.word_discounts) * (self.scale / max(self.tokens, 1))
@@ -65,10 +71,17 @@ def tokens(docs: DataFrame) -> Column:
 
 
 def neighbours(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``history`` and ``word`` for every token."""
-    listed = docs.select("doc_id", tokens(docs).alias("word"))
+    """``docs`` with a row and its ``pair``, the word before and the word itself, for every token instead of the text."""
+    kept = [c for c in docs.columns if c != "text"]
+    listed = docs.select(*kept, tokens(docs).alias("word"))
     both = F.arrays_zip(F.concat(F.array(F.lit(END)), "word").alias("history"), F.col("word"))
-    return listed.select("doc_id", F.inline(both).alias("history", "word")).where("word is not null")
+    listed = listed.select(*kept, F.inline(both).alias("history", "word")).where("word is not null")
+    # No word has a space.  One text takes less room in a shuffle than two.
+    return listed.select(*kept, F.concat_ws(" ", "history", "word").alias("pair"))
+
+
+def pair_key() -> Column:
+    return F.xxhash64("pair")
 
 
 def good_turing(number: dict[int, int]) -> list[float]:
@@ -104,29 +117,30 @@ def with_word_counts(rows: DataFrame, words: DataFrame, total: int) -> DataFrame
 
 
 def fit(docs: DataFrame) -> KatzModel:
-    """Learn from all texts of ``docs``; a null text counts as empty.  Without documents every word is unknown."""
-    listed = docs.select(F.explode(tokens(docs)).alias("word"))
-    words = saved(listed.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "lm-words")
+    """Learn from the texts of ``docs`` whose ``held_out`` is false; a null text counts as empty.  Without any every word is unknown."""
+    folder = run_folder(docs.sparkSession, "lm-pairs")
+    for i in range(PORTIONS):
+        # All copies of a pair are in one portion.
+        found = neighbours(docs.select("held_out", "text")).where(F.pmod(pair_key(), F.lit(PORTIONS)) == i)
+        counted = found.groupBy("pair").agg(F.count_if(~F.col("held_out")).alias("n"), F.bool_or("held_out").alias("held_out"))
+        counted = counted.withColumn("repeated", F.col("n") > 1)
+        with shuffles_removed(docs.sparkSession):
+            counted.write.mode("append").partitionBy("held_out", "repeated").parquet(folder)
+    pairs = docs.sparkSession.read.schema(counted.schema).parquet(folder)
+    pairs = pairs.withColumns({"history": F.substring_index("pair", " ", 1), "word": F.substring_index("pair", " ", -1)})
+    learned = pairs.where("n > 0")
+    pair_kept = good_turing(count_numbers(learned))
+
+    words = saved(learned.groupBy("word").agg(F.sum("n").alias("n")), "lm-words")
     total, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     numbers = count_numbers(words)
     kept = good_turing(numbers)
     freed = sum((1 - k) * r * numbers.get(r, 0) for r, k in enumerate(kept, 1))
     unknown = max(freed, total / (total + 1)) / total if total else 1.0
     scale = (1 - unknown) * total / (total - freed) if total else 1.0
-
-    folder = run_folder(docs.sparkSession, "lm-pairs")
-    key = F.xxhash64("history", "word")
-    for i in range(PORTIONS):
-        # All copies of a pair are in one portion.
-        counted = neighbours(docs).where(F.pmod(key, F.lit(PORTIONS)) == i).groupBy("history", "word").agg(F.count(F.lit(1)).alias("n"))
-        counted = counted.select(key.alias("key"), "history", "word", "n", (F.col("n") > 1).alias("repeated"))
-        with shuffles_removed(docs.sparkSession):
-            counted.write.mode("append").partitionBy("repeated").parquet(folder)
-    pairs = docs.sparkSession.read.schema(counted.schema).parquet(folder)
-    pair_kept = good_turing(count_numbers(pairs))
     model = KatzModel(words, pairs, None, total, types, kept, pair_kept, unknown, scale)
 
-    seen = with_word_counts(pairs.select("history", "word", "n"), words, total).groupBy("history").agg(
+    seen = with_word_counts(learned.select("history", "word", "n"), words, total).groupBy("history").agg(
         F.sum("n").alias("n"),
         F.sum(discounted(F.col("n"), pair_kept)).alias("kept"),
         F.sum(model.word_probability(F.col("word_n"))).alias("known"),
@@ -138,18 +152,12 @@ def fit(docs: DataFrame) -> KatzModel:
 
 def word_sums(docs: DataFrame, model: KatzModel) -> DataFrame:
     """Per ``doc_id``: ``n_tokens``, ``n_known`` and ``logs``, the sum of log10(count + 1) over its tokens."""
-    frequent = F.broadcast(model.words.where(F.col("n") > model.tokens * FREQUENT_SHARE))
-    found = docs.select("doc_id", F.explode(tokens(docs)).alias("word")).join(frequent, "word", "left")
-    # Frequent words come down to one row a document before anything is shuffled.
-    rare = F.when(F.col("n").isNull(), F.col("word")).alias("word")
-    found = found.groupBy("doc_id", rare).agg(F.count(F.lit(1)).alias("times"), F.sum(F.log10(F.col("n") + 1)).alias("logs"))
-    found = saved(found, "lm-tokens")
-    n = F.coalesce("n", F.lit(0))
-    others = found.where("word is not null").join(model.words, "word", "left").select(
-        "doc_id", "times", F.when(n > 0, F.col("times")).otherwise(0).alias("known"), (F.col("times") * F.log10(n + 1)).alias("logs")
+    found = with_word_counts(docs.select("doc_id", F.explode(tokens(docs)).alias("word")), model.words, model.tokens)
+    return found.groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("n_tokens"),
+        F.count("word_n").alias("n_known"),
+        F.sum(F.log10(F.coalesce("word_n", F.lit(0)) + 1)).alias("logs"),
     )
-    both = found.where("word is null").select("doc_id", "times", F.col("times").alias("known"), "logs").unionByName(others)
-    return both.groupBy("doc_id").agg(F.sum("times").alias("n_tokens"), F.sum("known").alias("n_known"), F.sum("logs").alias("logs"))
 
 
 def pair_sums_learned(docs: DataFrame, model: KatzModel) -> DataFrame:
@@ -157,24 +165,24 @@ def pair_sums_learned(docs: DataFrame, model: KatzModel) -> DataFrame:
 
     All their neighbours have been counted, so those that aren't found among the repeated ones occurred once.
     """
-    repeated = model.pairs.where("repeated").select("key", F.log10(discounted(F.col("n"), model.pair_discounts)).alias("log"))
-    found = neighbours(docs).select("doc_id", F.xxhash64("history", "word").alias("key")).join(repeated, "key", "left")
+    repeated = model.pairs.where("repeated").select(pair_key().alias("key"), model.pair_log().alias("log"))
+    found = neighbours(docs.select("doc_id", "text")).select("doc_id", pair_key().alias("key")).join(repeated, "key", "left")
     once = F.lit(float(np.log10(model.pair_discounts[0])))
     return found.groupBy("doc_id").agg(F.sum(F.coalesce("log", once)).alias("pair_logs"))
 
 
 def pair_sums_new(docs: DataFrame, model: KatzModel) -> DataFrame:
-    """As ``pair_sums_learned`` for any documents; unseen neighbours back off to the word's own probability."""
-    counted = model.pairs.select("key", F.log10(discounted(F.col("n"), model.pair_discounts)).alias("log"))
-    found = neighbours(docs).withColumn("key", F.xxhash64("history", "word")).join(counted, "key", "left")
-    unseen = [F.when(F.col("log").isNull(), F.col(c)).alias(c) for c in ("history", "word")]
-    found = found.groupBy("doc_id", *unseen).agg(F.count(F.lit(1)).alias("times"), F.sum("log").alias("pair_logs"))
-    found = saved(found, "lm-neighbours")
-    backed_off = found.where("word is not null").drop("pair_logs").join(model.histories, "history", "left")
+    """As ``pair_sums_learned`` for the held-out documents; unseen neighbours back off to the word's own probability.
+
+    Each pair backs off once, however many documents have it.
+    """
+    asked = model.pairs.where("held_out")
+    seen = asked.where("n > 0").select(pair_key().alias("key"), model.pair_log().alias("log"))
+    unseen = with_word_counts(asked.where("n = 0").select("pair", "history", "word"), model.words, model.tokens)
     log = F.coalesce("backoff", F.lit(0.0)) + F.log10(model.word_probability(F.col("word_n")))
-    backed_off = with_word_counts(backed_off, model.words, model.tokens).select("doc_id", (F.col("times") * log).alias("pair_logs"))
-    both = found.where("word is null").select("doc_id", "pair_logs").unionByName(backed_off)
-    return both.groupBy("doc_id").agg(F.sum("pair_logs").alias("pair_logs"))
+    unseen = unseen.join(model.histories, "history", "left").select(pair_key().alias("key"), log.alias("log"))
+    found = neighbours(docs.select("doc_id", "text")).select("doc_id", pair_key().alias("key"))
+    return found.join(seen.unionByName(unseen), "key").groupBy("doc_id").agg(F.sum("log").alias("pair_logs"))
 
 
 def score(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -188,7 +196,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     learned, new = docs.where("not held_out"), docs.where("held_out")
-    model = fit(learned)
+    model = fit(docs)
     portion = F.pmod(F.xxhash64("doc_id"), F.lit(PORTIONS))
     sums = saved(pair_sums_new(new, model), "lm-scores").withColumn("held_out", F.lit(True))
     for i in range(PORTIONS):
